@@ -19,7 +19,7 @@ Savings written into the plan:
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -356,6 +356,7 @@ def feature_snapshot(
     updated_at: str = "2026-01-01 00:00:00",
     years: Sequence[int] = SNAPSHOT_YEARS,
     horizons: Sequence[int] = HORIZONS,
+    materialize: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> DataFrame:
     """The 51-column snapshot: one row per distinct dwelling, snapshot year and horizon.
 
@@ -363,20 +364,27 @@ def feature_snapshot(
     columns) are joined at one row per dwelling and only then spread to the
     slots; the future columns join on the full key. A dwelling without a
     resolved position keeps its rows with distance_method and all 42 spatial
-    columns NULL.
+    columns NULL. ``materialize`` is applied to the inputs and to each
+    feature block (a job passes a checkpoint to cut lineage between them).
     """
+    locations = materialize(locations)
+    current_pois = materialize(current_pois)
+    planned_pois = materialize(planned_pois)
     static = dwellings.select("property_id", *STATIC_COLUMNS).distinct()
     positions = locations.where(F.col("lon").isNotNull()).select("property_id", "lon", "lat")
     method = locations.select("property_id", "distance_method")
+    counts = materialize(current_poi_counts(positions, current_pois))
+    mins = materialize(current_poi_min_dist(positions, current_pois))
+    future = materialize(future_features(positions, planned_pois, years, horizons))
     per = (
         static.join(method, "property_id", "left")
-        .join(current_poi_counts(positions, current_pois), "property_id", "left")
-        .join(current_poi_min_dist(positions, current_pois), "property_id", "left")
+        .join(counts, "property_id", "left")
+        .join(mins, "property_id", "left")
     )
     spine = per.select("*", F.explode(slots(years, horizons)).alias("_s")).select(
         "*", F.col("_s.snapshot_year").alias("snapshot_year"), F.col("_s.horizon_years").alias("horizon_years")
     ).drop("_s")
-    full = spine.join(future_features(positions, planned_pois, years, horizons), KEY, "left")
+    full = spine.join(future, KEY, "left")
     located = F.col("distance_method").isNotNull()
 
     def out(c: str) -> Column:

@@ -88,6 +88,7 @@ def feature_rows(
         updated_at,
         years,
         horizons,
+        materialize=lambda df: df.checkpoint(eager=True),
     )
 
 
