@@ -172,7 +172,8 @@ def nearest_by_category(
     positions: DataFrame,
     current_pois: DataFrame,
     categories: Sequence[str] | None = None,
-    radii: Sequence[float] = (1000.0, 8000.0, 64000.0),
+    radii: Sequence[float] = (1000.0, 3000.0, 9000.0, 27000.0, 81000.0, 243000.0),
+    materialize=lambda df: df,
 ) -> DataFrame:
     """Nearest current POI of each category for every positioned dwelling, at any distance."""
     pois = current_pois.where(F.col("category").isNotNull())
@@ -185,13 +186,14 @@ def nearest_by_category(
         ["category"],
         [(c,) for c in present],
         radii,
+        materialize=materialize,
     )
 
 
-def current_poi_min_dist(positions: DataFrame, current_pois: DataFrame) -> DataFrame:
+def current_poi_min_dist(positions: DataFrame, current_pois: DataFrame, materialize=lambda df: df) -> DataFrame:
     """The 5 uncapped nearest-distance features per positioned dwelling."""
     cats = [c for _, c in CURRENT_MIN_DIST]
-    best = nearest_by_category(positions, current_pois, cats, radii=(2000.0, 16000.0, 128000.0))
+    best = nearest_by_category(positions, current_pois, cats, (2000.0, 6000.0, 18000.0, 54000.0, 162000.0), materialize)
     wide = best.groupBy("property_id").agg(
         *[F.min(F.when(F.col("category") == c, F.col("dist_m"))).alias(col) for col, c in CURRENT_MIN_DIST]
     )
@@ -292,7 +294,7 @@ def future_access_scores(positions, planned_pois, years=SNAPSHOT_YEARS, horizons
     )
 
 
-def _future_min_wide(positions, planned_pois, years, horizons, pairs, radii) -> DataFrame:
+def _future_min_wide(positions, planned_pois, years, horizons, pairs, radii, materialize=lambda df: df) -> DataFrame:
     """Nearest eligible distances per slot that has any eligible POI of the three categories."""
     cats = [c for _, c in FUTURE_MIN_DIST]
     pois = window_planned_pois(planned_pois, years, horizons).where(F.col("category").isin(cats))
@@ -307,6 +309,7 @@ def _future_min_wide(positions, planned_pois, years, horizons, pairs, radii) ->
         groups,
         radii,
         first_pairs=pairs.where(F.col("category").isin(cats)),
+        materialize=materialize,
     )
     spread = _spread_to_slots(best, years, horizons)
     return spread.groupBy(*KEY).agg(
@@ -320,7 +323,8 @@ def future_poi_min_dist(
     years=SNAPSHOT_YEARS,
     horizons=HORIZONS,
     pairs=None,
-    radii: Sequence[float] = (80000.0, 640000.0),
+    radii: Sequence[float] = (30000.0, 90000.0, 270000.0),
+    materialize=lambda df: df,
 ) -> DataFrame:
     """Nearest eligible planned train station, light-rail stop and road per slot, uncapped.
 
@@ -330,13 +334,13 @@ def future_poi_min_dist(
     slot value is the minimum over its eligible years; NULL when none.
     """
     pairs = pairs if pairs is not None else future_pairs(positions, planned_pois, years, horizons)
-    wide = _future_min_wide(positions, planned_pois, years, horizons, pairs, radii)
+    wide = _future_min_wide(positions, planned_pois, years, horizons, pairs, radii, materialize)
     return _positioned_spine(positions, years, horizons).join(wide, KEY, "left").select(
         *KEY, *[col for col, _ in FUTURE_MIN_DIST]
     )
 
 
-def future_features(positions, planned_pois, years=SNAPSHOT_YEARS, horizons=HORIZONS) -> DataFrame:
+def future_features(positions, planned_pois, years=SNAPSHOT_YEARS, horizons=HORIZONS, materialize=lambda df: df) -> DataFrame:
     """All 17 future columns per (property_id, snapshot_year, horizon_years) that has any.
 
     Counts and scores are NULL where no pair exists (callers fill 0 for
@@ -344,7 +348,8 @@ def future_features(positions, planned_pois, years=SNAPSHOT_YEARS, horizons=HORI
     """
     pairs = future_pairs(positions, planned_pois, years, horizons)
     sums = future_sums(pairs, years, horizons)
-    mins = _future_min_wide(positions, planned_pois, years, horizons, pairs, (80000.0, 640000.0))
+    pairs = materialize(pairs)
+    mins = _future_min_wide(positions, planned_pois, years, horizons, pairs, (30000.0, 90000.0, 270000.0), materialize)
     return sums.join(mins, KEY, "full")
 
 
@@ -374,8 +379,8 @@ def feature_snapshot(
     positions = locations.where(F.col("lon").isNotNull()).select("property_id", "lon", "lat")
     method = locations.select("property_id", "distance_method")
     counts = materialize(current_poi_counts(positions, current_pois))
-    mins = materialize(current_poi_min_dist(positions, current_pois))
-    future = materialize(future_features(positions, planned_pois, years, horizons))
+    mins = materialize(current_poi_min_dist(positions, current_pois, materialize))
+    future = materialize(future_features(positions, planned_pois, years, horizons, materialize))
     per = (
         static.join(method, "property_id", "left")
         .join(counts, "property_id", "left")

@@ -141,10 +141,11 @@ def nearest(
     right: DataFrame,
     groups: Sequence[str],
     group_values: Sequence[tuple],
-    radii: Sequence[float] = (1000.0, 8000.0, 64000.0),
+    radii: Sequence[float] = (1000.0, 3000.0, 9000.0, 27000.0, 81000.0, 243000.0),
     left_key: str = "property_id",
     id_col: str = "poi_id",
     first_pairs: DataFrame | None = None,
+    materialize=lambda df: df,
 ) -> DataFrame:
     """Nearest right row of each group for every left row, at any distance.
 
@@ -160,6 +161,11 @@ def nearest(
     after the last radius are joined to every right row of their group, which
     is the exact answer for the rest. Each round is an equi-join; the final
     one only ever sees the few remote units. Ties go to the lowest id.
+    The radius grows about threefold per round, so a unit that found
+    nothing within r meets only the few POIs of the next ring rather than a
+    whole wide disc. ``materialize`` is applied to the open units of each
+    round (a job passes a checkpoint, so the plan stays linear in the number
+    of rounds instead of re-planning every predecessor).
     """
     if not group_values:
         schema_cols = [left_key, *groups, id_col, "dist_m"]
@@ -178,11 +184,11 @@ def nearest(
     units = left.select(left_key, "lon", "lat", F.explode(F.array(*unit_structs)).alias("_g")).select(
         left_key, "lon", "lat", *[F.col(f"_g.{g}").alias(g) for g in groups]
     )
-    open_units = units.join(resolved[0].select(left_key, *groups), [left_key, *groups], "left_anti")
+    open_units = materialize(units.join(resolved[0].select(left_key, *groups), [left_key, *groups], "left_anti"))
     for r in wider:
         found = _best(radius_join(open_units, rpay, r, left_key, extra_keys=groups), left_key, groups, id_col)
         resolved.append(found)
-        open_units = open_units.join(found.select(left_key, *groups), [left_key, *groups], "left_anti")
+        open_units = materialize(open_units.join(found.select(left_key, *groups), [left_key, *groups], "left_anti"))
     rest = open_units.withColumnRenamed("lon", "_llon").withColumnRenamed("lat", "_llat").join(
         rpay.withColumnRenamed("lon", "_rlon").withColumnRenamed("lat", "_rlat"), list(groups), "inner"
     )

@@ -24,9 +24,15 @@ def radius_join(spark: SparkSession, data_dir: str, radius_m: float = 1000.0) ->
     )
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
+
+
 def nearest_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest existing amenity of every category for every dwelling, at any distance."""
-    return ops.nearest_by_category(_positions(spark, data_dir), usable_pois(spark, data_dir, "current")).select(
+    pos = _checkpoint(_positions(spark, data_dir))
+    pois = _checkpoint(usable_pois(spark, data_dir, "current"))
+    return ops.nearest_by_category(pos, pois, materialize=_checkpoint).select(
         "property_id", "category", "poi_id", "dist_m"
     )
 
@@ -57,7 +63,8 @@ def current_poi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_poi_min_dist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.current_poi_min_dist(_positions(spark, data_dir), usable_pois(spark, data_dir, "current"))
+    pos = _checkpoint(_positions(spark, data_dir))
+    return ops.current_poi_min_dist(pos, _checkpoint(usable_pois(spark, data_dir, "current")), _checkpoint)
 
 
 def future_poi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +72,9 @@ def future_poi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_poi_min_dist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.future_poi_min_dist(_positions(spark, data_dir), usable_pois(spark, data_dir, "planned"))
+    pos = _checkpoint(_positions(spark, data_dir))
+    pois = _checkpoint(usable_pois(spark, data_dir, "planned"))
+    return ops.future_poi_min_dist(pos, pois, materialize=_checkpoint)
 
 
 def future_access_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +97,7 @@ def feature_rows(
         updated_at,
         years,
         horizons,
-        materialize=lambda df: df.checkpoint(eager=True),
+        materialize=_checkpoint,
     )
 
 

@@ -110,3 +110,8 @@ def refresh_labels_late_deeds(
     )
     refreshed = refresh_labels(first, deeds, arrived, dwellings)
     return store(refreshed, "price_labels_refreshed", key=LABEL_KEY, partition_by=["snapshot_year"])
+
+
+def labels_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label rows of build_price_labels, without storing them."""
+    return labels(spark, data_dir)
