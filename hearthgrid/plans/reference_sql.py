@@ -107,15 +107,15 @@ BUILD_PRICE_LABELS_SQL = f"WITH {_LABELS} SELECT * FROM labels"
 PRICE_LABELS_TOLERANT_SQL = f"""WITH {_CURRENT},
 bounds AS (SELECT min(sale_year) AS lo, max(sale_year) AS hi FROM yearly),
 yrs AS (SELECT CAST(range AS INTEGER) AS year FROM range((SELECT lo FROM bounds), (SELECT hi FROM bounds) + 1)),
-asof AS (
+as_of_prices AS (
   SELECT y.property_id, yrs.year, y.price, y.sale_year AS src
   FROM yearly y JOIN yrs ON y.sale_year BETWEEN yrs.year - 1 AND yrs.year
   QUALIFY row_number() OVER (PARTITION BY y.property_id, yrs.year ORDER BY y.sale_year DESC) = 1
 )
 SELECT a.property_id, a.year AS snapshot_year, CAST(h.h AS SMALLINT) AS horizon_years,
        a.price AS price_at_snapshot, b.price AS price_after_horizon, ln(CAST(b.price AS DOUBLE) / a.price) AS log_return
-FROM asof a CROSS JOIN (VALUES (5), (7), (10)) h(h)
-JOIN asof b ON b.property_id = a.property_id AND b.year = a.year + h.h
+FROM as_of_prices a CROSS JOIN (VALUES (5), (7), (10)) h(h)
+JOIN as_of_prices b ON b.property_id = a.property_id AND b.year = a.year + h.h
 WHERE b.src > a.year AND b.year <= (SELECT hi FROM bounds)"""
 
 FILTER_LABELS_SQL = f"""WITH {_LABELS}
