@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import decontamination
+from hearthgrid.llm import decontamination, language, packing
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def remainder(divisor: int) -> Column:
+    """A document's fold: the checksum of its id, as text, modulo ``divisor`` (0 for a null id)."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(0))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of 4096-token sequences, with the pieces' checksums."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, data_dir, "documents"), path, with_ids=False)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the labels is held out."""
+    documents, held_out = table(spark, data_dir, "documents"), remainder(4) == 2
+    found = language.identify_languages(documents, learn_from=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which ones."""
     found = decontamination.benchmark_hits(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
