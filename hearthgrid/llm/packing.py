@@ -6,6 +6,7 @@ Neighbours on the curve have similar words, so a sequence holds related texts.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,7 +22,10 @@ BINS = 4096
 DIMENSIONS = 4
 BITS = 12
 #: Words whose ids a worker keeps; beyond that it starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
+
+#: A comma or full stop that belongs to a run of signs.
+SIGNS = re.compile(r"[^\w\s][,.] |_[,.] ")
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -66,9 +70,17 @@ class WordTokenizer:
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
 
+    @staticmethod
+    def words(text: str) -> list[str]:
+        """The text cut at blanks, and before a comma or full stop that is a pre-token of its own."""
+        text = text.replace("\n", " ")
+        if not SIGNS.search(text):
+            text = text.replace(", ", " , ").replace(". ", " . ")
+        return text.split(" ")
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        split = [self.words(t or "") for t in texts]
         new = list(set().union(*split) - self.known.keys())
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
@@ -164,7 +176,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 4096, end_i
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, packer, end = word_tokenizer(tokenizer), Packer(size), np.array([end_id], "<u4").tobytes()
-        for batch, _, _ in text_blocks(batches):
+        for batch, _, _ in text_blocks(batches, max_bytes=1 << 20):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):
                 packer.add(doc_id, ids + end, 0, len(ids) // 4 + 1)
             yield packer.batch(pieces)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import decontamination, language, packing
+from hearthgrid.llm import decontamination, language, line_quality, packing, pseudonyms, rules, token_ledger
+from hearthgrid.session import work_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,10 +20,14 @@ def remainder(divisor: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(0))
 
 
+def tokenizer_path(name: str = "word_bpe_49k") -> str:
+    """A tokenizer file of the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of 4096-token sequences, with the pieces' checksums."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(table(spark, data_dir, "documents"), path, with_ids=False)
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path(), with_ids=False)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +37,38 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def score_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out."""
+    held_out, labels = remainder(3) == 1, table(spark, data_dir, "labels")
+    scored = line_quality.score_quality(table(spark, data_dir, "documents"), labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token totals by source and language once exact copies have left the corpus.
+
+    One batch inserts all documents, a second one deletes every later copy of a text.
+    """
+    counts_path, ledger = work_path(spark, "token_counts"), work_path(spark, "token_ledger")
+    token_ledger.count_tokens(table(spark, data_dir, "documents"), tokenizer_path(), "word_bpe_49k").write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    token_ledger.apply_batch(ledger, "load", token_ledger.inserted(counts))
+    token_ledger.apply_batch(ledger, "drop exact copies", token_ledger.deleted(token_ledger.later_copies(counts)))
+    return token_ledger.totals(spark, ledger)
+
+
+def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts with personal data replaced. The key comes from the session's ``spark.hearthgrid.pseudonymKey``."""
+    key = spark.conf.get("spark.hearthgrid.pseudonymKey", "for trial runs only")
+    return pseudonyms.pseudonymise(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based counts and the verdict of the likelihood ratio for every document."""
+    judged = rules.judge_quality(table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+
+
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which ones."""
     found = decontamination.benchmark_hits(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
