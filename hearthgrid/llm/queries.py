@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import decontamination, language, line_quality, packing, pseudonyms, rules, token_ledger
+from hearthgrid.llm import decontamination, language, language_model, line_quality, packing, pseudonyms, rules, token_ledger
 from hearthgrid.session import work_path
 
 
@@ -57,6 +57,13 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_ledger.totals(spark, ledger)
 
 
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every text; a tenth of the documents is held out."""
+    documents, held_out = table(spark, data_dir, "documents"), remainder(10) == 0
+    scored = language_model.score_texts(documents, learn_from=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
     """All texts with personal data replaced. The key comes from the session's ``spark.hearthgrid.pseudonymKey``."""
     key = spark.conf.get("spark.hearthgrid.pseudonymKey", "for trial runs only")
