@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import decontamination, language, language_model, line_quality, packing, pseudonyms, rules, token_ledger
+from hearthgrid.llm import decontamination, language, language_model, line_quality, near_duplicates, packing, pseudonyms, rules, token_ledger
 from hearthgrid.session import work_path
 
 
@@ -37,6 +37,11 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents."""
+    return near_duplicates.join_similar(table(spark, data_dir, "documents"))
+
+
 def score_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a third of the labels is held out."""
     held_out, labels = remainder(3) == 1, table(spark, data_dir, "labels")
@@ -64,10 +69,14 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that links pseudonyms to values: the session's ``spark.hearthgrid.pseudonymKey``."""
+    return spark.conf.get("spark.hearthgrid.pseudonymKey", "for trial runs only")
+
+
 def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All texts with personal data replaced. The key comes from the session's ``spark.hearthgrid.pseudonymKey``."""
-    key = spark.conf.get("spark.hearthgrid.pseudonymKey", "for trial runs only")
-    return pseudonyms.pseudonymise(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    """All texts with personal data replaced."""
+    return pseudonyms.pseudonymise(table(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key(spark))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
