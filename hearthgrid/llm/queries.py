@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import decontamination, language, language_model, line_quality, near_duplicates, packing, pseudonyms, rules, token_ledger
+from hearthgrid.llm import decontamination, language, language_model, line_quality, near_duplicates, packing, pseudonyms, repeated_passages, rules, token_ledger
 from hearthgrid.session import work_path
 
 
@@ -69,6 +69,15 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    cut = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The secret that links pseudonyms to values: the session's ``spark.hearthgrid.pseudonymKey``."""
     return spark.conf.get("spark.hearthgrid.pseudonymKey", "for trial runs only")
