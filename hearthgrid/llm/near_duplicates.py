@@ -2,9 +2,9 @@
 
 Documents that agree in a band of min-hashes form candidate groups. Each member is
 compared with its group's first document only, which settles most links. The
-documents linked so far are the groups of a token-group matrix: a document's
-overlap with the union of a group's shingles bounds its similarity to every member,
-and only groups that pass the bound are opened and compared in full.
+documents linked so far are the groups of a token-group matrix of their rarest
+shingles. A document that finds none of its own rarest shingles in a group's row
+overlaps too little with every member; only the other groups are opened and compared.
 """
 
 from __future__ import annotations
@@ -13,15 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.llm.arrays import mix, shingles, text_blocks, word_hashes, word_spans
 from hearthgrid.session import work_path
 
-#: Bands and min-hashes in each: first for all documents, then sharper ones for those that met unlike documents.
-#: Two documents with Jaccard 0.75 miss each other in all bands with a chance of about 1 in a billion.
-WIDE, SHARP = (40, 3), (200, 8)
+#: Bands and min-hashes in each: similar documents (Jaccard 0.75) miss each other in all with a chance of 3 in 10 billion.
+BANDS = (40, 3)
 #: Members compared with one document in one place; larger groups are split.
 SPLIT = 500
 
@@ -44,7 +43,7 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys
 
 
-def shingle_sets(documents: DataFrame, bands: tuple[int, int] = WIDE) -> DataFrame:
+def shingle_sets(documents: DataFrame, bands: tuple[int, int] = BANDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, two sums that identify the set, and its band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,22 +133,28 @@ def first_pairs(postings: DataFrame) -> DataFrame:
     return postings.join(first, "key").where("doc != with").select("doc", "with").distinct()
 
 
-def open_postings(postings: DataFrame, tied: DataFrame) -> DataFrame:
-    """Postings of candidate groups whose members aren't all linked yet, with each one's component as ``part_of``."""
-    placed = postings.join(tied, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("part_of"))
+def in_mixed_groups(postings: DataFrame, tied: DataFrame) -> DataFrame:
+    """Postings of groups whose members aren't all linked yet, with each one's component as ``part_of``."""
+    placed = postings.join(tied, "doc", "left").withColumn("part_of", F.coalesce("component", "doc")).drop("component")
     mixed = placed.groupBy("key").agg(F.min("part_of").alias("a"), F.max("part_of").alias("b")).where("a < b").select("key")
     return placed.join(mixed, "key")
 
 
-def qualifying_groups(documents: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """Documents (``doc``) and foreign groups (``part_of``) whose shingle union holds enough of the document's shingles."""
-    groups = postings.select("key", F.col("part_of").alias("other")).distinct()
-    asked = postings.join(groups, "key").where("part_of != other").select("doc", "other").distinct()
-    tokens = shingle_rows(documents.join(postings.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-    matrix = tokens.join(postings.select("doc", F.col("part_of").alias("other")).distinct(), "doc").select("other", "token").distinct()
+def token_matrix(documents: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles (``key``) of every document: as many as leave too few others for a link.
+
+    ``stored`` marks those that stand for the document in the matrix; the others
+    are only looked up, for partners of the same size or smaller ones.
+    """
+    tokens = shingle_rows(documents)
+    common = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    rarest = Window.partitionBy("doc").orderBy(F.coalesce("n", F.lit(1)), "token")
     sizes = tokens.groupBy("doc").agg(F.count("*").alias("size"))
-    shared = asked.join(tokens, "doc").join(matrix, ["other", "token"]).groupBy("doc", "other").agg(F.count("*").alias("shared"))
-    return shared.join(sizes, "doc").where(100 * F.col("shared") >= percent * F.col("size")).select("doc", "other")
+    ranked = tokens.join(common, "token", "left").withColumn("rank", F.row_number().over(rarest)).join(sizes, "doc")
+    looked_up = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    kept = F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)) + 1
+    found = ranked.where(F.col("n").isNotNull() & (F.col("rank") <= looked_up))
+    return found.select(F.col("token").alias("key"), "doc", "size", (F.col("rank") <= kept).alias("stored"))
 
 
 def join_similar(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -180,15 +185,15 @@ def join_similar(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     links = stored(similar_pairs(texts, first_pairs(postings), percent), "links")
     tied = components(links)
-    unlike = open_postings(postings, tied).select(F.col("doc").alias("doc_id")).distinct()
-    sharp = stored(shingle_sets(texts.join(unlike, "doc_id", "left_semi"), SHARP).select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc")), "postings")
-    links = stored(links.unionByName(similar_pairs(texts, first_pairs(sharp), percent)), "links")
+    unlike = in_mixed_groups(postings, tied).select(F.col("doc").alias("doc_id")).distinct()
+    matrix = stored(token_matrix(texts.join(unlike, "doc_id", "left_semi"), percent), "token_matrix")
+    first = matrix.where("stored").groupBy("key").agg(F.min("doc").alias("with"))
+    links = stored(links.unionByName(similar_pairs(texts, matrix.join(first, "key").where("doc != with").select("doc", "with").distinct(), percent)), "links")
     tied = components(links)
 
-    rest = stored(open_postings(sharp, tied), "postings")
-    groups = qualifying_groups(texts, rest, percent)
-    members = rest.select("key", F.col("doc").alias("with"), F.col("part_of").alias("other"))
-    pairs = rest.join(members, "key").where("doc > with and part_of != other").join(groups, ["doc", "other"], "left_semi").select("doc", "with").distinct()
+    rest = stored(in_mixed_groups(matrix, tied), "token_matrix")
+    members = rest.where("stored").select("key", F.col("doc").alias("with"), F.col("part_of").alias("other"), F.col("size").alias("least"))
+    pairs = rest.join(members, "key").where("part_of != other and size >= least").select("doc", "with").distinct()
     tied = components(links.unionByName(similar_pairs(texts, pairs, percent)))
 
     named = classes.join(tied, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
