@@ -21,6 +21,8 @@ from hearthgrid.session import work_path
 
 #: Bands and min-hashes in each: similar documents (Jaccard 0.75) miss each other in all with a chance of 3 in 10 billion.
 BANDS = (40, 3)
+#: Times that documents in mixed groups are compared with one other member, before all remaining pairs are.
+TURNS = 3
 #: Members compared with one document in one place; larger groups are split.
 SPLIT = 500
 
@@ -187,9 +189,12 @@ def join_similar(documents: DataFrame, percent: int = 75) -> DataFrame:
     tied = components(links)
     unlike = in_mixed_groups(postings, tied).select(F.col("doc").alias("doc_id")).distinct()
     matrix = stored(token_matrix(texts.join(unlike, "doc_id", "left_semi"), percent), "token_matrix")
-    first = matrix.where("stored").groupBy("key").agg(F.min("doc").alias("with"))
-    links = stored(links.unionByName(similar_pairs(texts, matrix.join(first, "key").where("doc != with").select("doc", "with").distinct(), percent)), "links")
-    tied = components(links)
+    for turn in range(TURNS):  # one partner for each document and shingle: large loose groups grow together at linear cost
+        mixed = in_mixed_groups(matrix, tied)
+        chosen = mixed.where("stored").groupBy("key").agg(F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc", "part_of")).alias("one"))
+        pairs = mixed.join(chosen, "key").where("part_of != one.part_of").select("doc", F.col("one.doc").alias("with")).distinct()
+        links = stored(links.unionByName(similar_pairs(texts, pairs, percent)), "links")
+        tied = components(links)
 
     rest = stored(in_mixed_groups(matrix, tied), "token_matrix")
     members = rest.where("stored").select("key", F.col("doc").alias("with"), F.col("part_of").alias("other"), F.col("size").alias("least"))
