@@ -346,9 +346,8 @@ def future_features(positions, planned_pois, years=SNAPSHOT_YEARS, horizons=HORI
     Counts and scores are NULL where no pair exists (callers fill 0 for
     positioned dwellings); minimum distances are NULL where nothing is eligible.
     """
-    pairs = future_pairs(positions, planned_pois, years, horizons)
+    pairs = materialize(future_pairs(positions, planned_pois, years, horizons))
     sums = future_sums(pairs, years, horizons)
-    pairs = materialize(pairs)
     mins = _future_min_wide(positions, planned_pois, years, horizons, pairs, (30000.0, 90000.0, 270000.0), materialize)
     return sums.join(mins, KEY, "full")
 

@@ -85,7 +85,7 @@ def store(
     spark = df.sparkSession
     out = path or work_path(spark, name)
     write_table(df, out, list(partition_by or []) or None, list(sort_by or []) or None, list(range_by or []) or None)
-    back = spark.read.parquet(out).select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
+    back = spark.read.schema(df.schema).parquet(out).select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
     if key:
         check_unique(back, key)
     return back

@@ -48,7 +48,7 @@ def write_table(
     if range_by:
         out = out.repartitionByRange(*(partition_by or []), *range_by)
     elif partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *partition_by)  # splits a large partition value over several tasks
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode(mode)
