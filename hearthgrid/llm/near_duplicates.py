@@ -1,10 +1,10 @@
 """Exact Jaccard self-join of documents on their word shingles, by token groups.
 
-Documents that agree in a band of min-hashes form candidate groups. Each member is
-compared with its group's first document only, which settles most links. The
-documents linked so far are the groups of a token-group matrix of their rarest
-shingles. A document that finds none of its own rarest shingles in a group's row
-overlaps too little with every member; only the other groups are opened and compared.
+Documents that agree in bands of min-hashes are partitioned into groups, and each is
+compared with a few core members of its group, which settles most links. The rarest
+shingles of all members form the group's row in a token-group matrix. A document that
+finds none of its own in a row overlaps too little with every member; only the other
+groups are opened and compared with it.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from hearthgrid.session import work_path
 
 #: Bands and min-hashes in each: similar documents (Jaccard 0.75) miss each other in all with a chance of 3 in 10 billion.
 BANDS = (40, 3)
-#: Times that documents in mixed groups are compared with one other member, before all remaining pairs are.
-TURNS = 3
-#: Members compared with one document in one place; larger groups are split.
-SPLIT = 500
+#: Members of each group that all its documents are compared with first.
+CORE = 64
+#: Shingles of members, and number of queries, that meet in one place; larger groups are split.
+BLOCK_SHINGLES, PART_QUERIES = 200_000, 500
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -64,32 +64,60 @@ def shingle_sets(documents: DataFrame, bands: tuple[int, int] = BANDS) -> DataFr
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>")
 
 
-def similar_pairs(documents: DataFrame, pairs: DataFrame, percent: int = 75) -> DataFrame:
-    """The ``pairs`` (``doc``, ``with``) whose shingle sets have at least ``percent`` of their union in common.
+def overlaps(tokens: np.ndarray, owners: np.ndarray, own: np.ndarray, n: int) -> np.ndarray:
+    """How many of its shingles ``own`` shares with each of ``n`` members; ``tokens`` are theirs, sorted."""
+    low, high = np.searchsorted(tokens, own), np.searchsorted(tokens, own, "right")
+    runs = high - low
+    at = np.repeat(low - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+    return np.bincount(owners[at], minlength=n)
 
-    Texts travel once for each document they are compared with; its own text goes
-    ahead of them, to as many tasks as its partners need.
+
+def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
+    """Compare each query with all members of its group; both have ``doc``, ``part_of`` and ``group``.
+
+    Returns links (``doc``, ``with``) between the components (``part_of``) of similar
+    documents, without those that follow from others. Large groups are cut into blocks
+    of members and parts of queries, one place for each combination, so that a text
+    travels once for each block and not for each document it is compared with.
     """
-    parts = F.ceil(F.count("*") / SPLIT).cast("int")
-    leaders = pairs.groupBy("with").agg(parts.alias("parts"))
-    members = pairs.join(leaders, "with").select("doc", "with", F.pmod(F.xxhash64("doc"), "parts").cast("int").alias("part"), F.lit(1).alias("side"))
-    first = leaders.select(F.col("with").alias("doc"), "with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("side"))
-    texts = documents.select(F.col("doc_id").alias("doc"), "text").join(members.unionByName(first), "doc")
+    sized = members.join(texts.select("doc", "size"), "doc")
+    blocks = sized.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    shape = queries.groupBy("group").agg(F.ceil(F.count("*") / PART_QUERIES).cast("int").alias("parts")).join(blocks, "group")
+
+    def dealt(df: DataFrame, own: str, own_n: str, every: str, every_n: str, side: int) -> DataFrame:
+        place = F.pmod(F.xxhash64("doc", F.lit(side)), own_n).cast("int").alias(own)
+        each = F.explode(F.sequence(F.lit(0), F.col(every_n) - 1)).alias(every)
+        return df.join(shape, "group").select("doc", "part_of", "group", place, each, F.lit(side).alias("side"))
+
+    rows = dealt(members, "block", "blocks", "part", "parts", 0).unionByName(dealt(queries, "part", "parts", "block", "blocks", 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        against = np.zeros(0, np.uint64)
+        place, sets, parts = None, [], []
         for batch, data, offsets in text_blocks(batches):
             found = []
-            for doc, other, side, own in zip(*(batch.column(n).to_pylist() for n in ("doc", "with", "side")), _sets(data, offsets)):
+            for group, block, part, side, part_of, own in zip(*(batch.column(n).to_pylist() for n in ("group", "block", "part", "side", "part_of")), _sets(data, offsets)):
+                if place != (group, block, part):
+                    place, sets, parts, tokens = (group, block, part), [], [], None
                 if not side:
-                    against = own
+                    sets.append(own)
+                    parts.append(part_of)
+                    continue
+                if not sets:
                     continue
-                common = len(own) + len(against) - len(np.union1d(own, against))
-                if 100 * common >= percent * (len(own) + len(against) - common):
-                    found.append((doc, other))
+                if tokens is None:
+                    sizes = np.array([len(s) for s in sets])
+                    tokens, owners, parts = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), np.array(parts)
+                    order = np.argsort(tokens)
+                    tokens, owners = tokens[order], owners[order]
+                common = overlaps(tokens, owners, own, len(sizes))
+                linked = np.unique(parts[100 * common >= percent * (len(own) + sizes - common)])
+                found += [(part_of, other) for other in linked.tolist() if other != part_of]
+                if len(linked) > 1:
+                    parts[np.isin(parts, linked)] = linked[0]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["doc", "with"])
 
-    return texts.repartition("with", "part").sortWithinPartitions("with", "part", "side").mapInArrow(run, "doc long, with long")
+    cells = ["group", "block", "part"]
+    return texts.select("doc", "text").join(rows, "doc").repartition(*cells).sortWithinPartitions(*cells, "side").mapInArrow(run, "doc long, with long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -117,46 +145,55 @@ def components(links: DataFrame) -> DataFrame:
         ties = stored(ties.join(least, "doc").select(F.col("with").alias("doc"), F.col("least").alias("with")).unionByName(least.select("doc", F.col("least").alias("with"))))
 
 
-def shingle_rows(documents: DataFrame) -> DataFrame:
-    """One row for each document (``doc``) and distinct shingle (``token``)."""
+def shingle_rows(texts: DataFrame) -> DataFrame:
+    """One row for each document (``doc``, with its ``size``) and distinct shingle (``key``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches, max_bytes=1 << 20):
             sets = _sets(data, offsets)
-            docs = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.concatenate(sets).view(np.int64))], ["doc", "token"])
+            sizes = np.array([len(s) for s in sets])
+            columns = [np.repeat(batch.column("doc").to_numpy(), sizes), np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "size", "key"])
+
+    return texts.select("doc", "text").mapInArrow(run, "doc long, size long, key long")
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc long, token long")
 
+def similar_groups(postings: DataFrame) -> DataFrame:
+    """Each document's ``group``: the first document of the bands it is in, by most bands."""
+    first = postings.groupBy("key").agg(F.min("doc").alias("group"))
+    agreed = postings.join(first, "key").groupBy("doc", "group").agg(F.count_if(F.col("doc") != F.col("group")).alias("n"))
+    return agreed.groupBy("doc").agg(F.max_by("group", "n").alias("group"))
 
-def first_pairs(postings: DataFrame) -> DataFrame:
-    """Every document with the first one of each of its candidate groups."""
-    first = postings.groupBy("key").agg(F.min("doc").alias("with"), F.max("doc").alias("last")).where("with < last").drop("last")
-    return postings.join(first, "key").where("doc != with").select("doc", "with").distinct()
 
+def group_cores(groups: DataFrame) -> DataFrame:
+    """About ``CORE`` members of each group, and the document that names it."""
+    shares = groups.groupBy("group").agg(F.ceil(F.count("*") / CORE).alias("shares"))
+    chosen = groups.join(shares, "group").where(F.pmod(F.xxhash64("doc", F.lit("core")), "shares") == 0).select("doc", "group")
+    return chosen.unionByName(shares.select(F.col("group").alias("doc"), "group")).distinct()
 
-def in_mixed_groups(postings: DataFrame, tied: DataFrame) -> DataFrame:
-    """Postings of groups whose members aren't all linked yet, with each one's component as ``part_of``."""
-    placed = postings.join(tied, "doc", "left").withColumn("part_of", F.coalesce("component", "doc")).drop("component")
-    mixed = placed.groupBy("key").agg(F.min("part_of").alias("a"), F.max("part_of").alias("b")).where("a < b").select("key")
-    return placed.join(mixed, "key")
 
+def rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles (``key``) of every document: so many that the others are too few for a link."""
+    rows = shingle_rows(texts)
+    common = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    rarest = Window.partitionBy("doc").orderBy(F.coalesce("n", F.lit(1)), "key")
+    ranked = rows.join(common, "key", "left").withColumn("rank", F.row_number().over(rarest))
+    return ranked.where(F.col("n").isNotNull() & (F.col("rank") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)).select("doc", "key")
 
-def token_matrix(documents: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles (``key``) of every document: as many as leave too few others for a link.
 
-    ``stored`` marks those that stand for the document in the matrix; the others
-    are only looked up, for partners of the same size or smaller ones.
+def qualifying_groups(matrix: DataFrame) -> DataFrame:
+    """Documents (``doc``, ``part_of``) with each ``group`` that may hold a similar document of another component.
+
+    ``matrix`` has a row for each rare shingle (``key``) of a document. A group's row of
+    the token-group matrix unites those of its members; a document that finds none of
+    its own there overlaps too little with every member. Of two groups the first one's
+    documents look up the second; within a group, all outside its largest component do.
     """
-    tokens = shingle_rows(documents)
-    common = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    rarest = Window.partitionBy("doc").orderBy(F.coalesce("n", F.lit(1)), "token")
-    sizes = tokens.groupBy("doc").agg(F.count("*").alias("size"))
-    ranked = tokens.join(common, "token", "left").withColumn("rank", F.row_number().over(rarest)).join(sizes, "doc")
-    looked_up = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    kept = F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)) + 1
-    found = ranked.where(F.col("n").isNotNull() & (F.col("rank") <= looked_up))
-    return found.select(F.col("token").alias("key"), "doc", "size", (F.col("rank") <= kept).alias("stored"))
+    rows = matrix.groupBy("key", "group").agg(F.min("part_of").alias("a"), F.max("part_of").alias("b"))
+    parts = matrix.groupBy("group", "part_of").agg(F.count("*").alias("n"))
+    largest = parts.groupBy(F.col("group").alias("own")).agg(F.max_by("part_of", "n").alias("largest"))
+    asked = matrix.withColumnRenamed("group", "own").join(rows, "key").where("group >= own and (a != part_of or b != part_of)")
+    return asked.select("doc", "part_of", "own", "group").distinct().join(largest, "own").where("group > own or part_of != largest").select("doc", "part_of", "group")
 
 
 def join_similar(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -166,8 +203,8 @@ def join_similar(documents: DataFrame, percent: int = 75) -> DataFrame:
     document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
     reachable by links. Documents with equal sets count as one from the start, so
     copies cost nothing more. Null and empty texts have no shingles and no links;
-    a text of fewer than five words is one shingle. ``doc_id`` is an integer; rows
-    without one are each returned with a null component.
+    a text of fewer than five words is one shingle. ``doc_id`` is a unique integer; a
+    row without one gets the component of its copies, or null if it has none.
     """
     spark = documents.sparkSession
 
@@ -179,27 +216,25 @@ def join_similar(documents: DataFrame, percent: int = 75) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = stored(shingle_sets(documents), "shingle_sets")
     same = ["n_shingles", "sum1", "sum2"]
-    classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
-    postings = sets.join(classes.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"))
+    classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc")).where("doc is not null")
+    postings = sets.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"))
     shared = postings.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("key")
     postings = stored(postings.join(shared, "key"), "postings")
-    texts = stored(documents.join(postings.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate_texts")
+    groups = stored(similar_groups(postings), "groups")
+    sized = groups.select("doc").join(classes.select("doc", F.col("n_shingles").alias("size")), "doc")
+    texts = stored(documents.withColumnRenamed("doc_id", "doc").join(sized, "doc").dropDuplicates(["doc"]), "candidate_texts")
 
-    links = stored(similar_pairs(texts, first_pairs(postings), percent), "links")
+    alone = F.col("doc").alias("part_of")
+    links = stored(open_groups(texts, group_cores(groups).select("doc", alone, "group"), groups.select("doc", alone, "group"), percent), "links")
     tied = components(links)
-    unlike = in_mixed_groups(postings, tied).select(F.col("doc").alias("doc_id")).distinct()
-    matrix = stored(token_matrix(texts.join(unlike, "doc_id", "left_semi"), percent), "token_matrix")
-    for turn in range(TURNS):  # one partner for each document and shingle: large loose groups grow together at linear cost
-        mixed = in_mixed_groups(matrix, tied)
-        chosen = mixed.where("stored").groupBy("key").agg(F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc", "part_of")).alias("one"))
-        pairs = mixed.join(chosen, "key").where("part_of != one.part_of").select("doc", F.col("one.doc").alias("with")).distinct()
-        links = stored(links.unionByName(similar_pairs(texts, pairs, percent)), "links")
-        tied = components(links)
-
-    rest = stored(in_mixed_groups(matrix, tied), "token_matrix")
-    members = rest.where("stored").select("key", F.col("doc").alias("with"), F.col("part_of").alias("other"), F.col("size").alias("least"))
-    pairs = rest.join(members, "key").where("part_of != other and size >= least").select("doc", "with").distinct()
-    tied = components(links.unionByName(similar_pairs(texts, pairs, percent)))
+
+    placed = groups.join(tied, "doc", "left").select("doc", "group", F.coalesce("component", "doc").alias("part_of"))
+    mixed = postings.join(placed, "doc").groupBy("key").agg(F.min("part_of").alias("a"), F.max("part_of").alias("b")).where("a < b")
+    open_docs = postings.join(mixed, "key", "left_semi").select("doc").distinct()
+    matrix = stored(rarest_shingles(texts.join(open_docs, "doc", "left_semi"), percent).join(placed, "doc"), "token_matrix")
+    queries = stored(qualifying_groups(matrix), "qualifying_groups")
+    members = matrix.select("doc", "part_of", "group").distinct()
+    tied = components(links.unionByName(open_groups(texts, members, queries, percent)))
 
     named = classes.join(tied, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     return sets.join(named, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
