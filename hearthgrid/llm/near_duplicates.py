@@ -234,7 +234,8 @@ def join_similar(documents: DataFrame, percent: int = 75) -> DataFrame:
     matrix = stored(rarest_shingles(texts.join(open_docs, "doc", "left_semi"), percent).join(placed, "doc"), "token_matrix")
     queries = stored(qualifying_groups(matrix), "qualifying_groups")
     members = matrix.select("doc", "part_of", "group").distinct()
-    tied = components(links.unionByName(open_groups(texts, members, queries, percent)))
+    more = stored(open_groups(texts, members, queries, percent), "links")
+    tied = components(tied.withColumnRenamed("component", "with").unionByName(more))  # ``more`` links whole components
 
     named = classes.join(tied, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     return sets.join(named, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
