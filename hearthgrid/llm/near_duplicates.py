@@ -27,6 +27,13 @@ CORE = 64
 BLOCK_SHINGLES, PART_QUERIES = 200_000, 500
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a new table in the shared folder, so that they are computed once."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     starts, ends, first = word_spans(data, offsets)
     return shingles(word_hashes(data, starts, ends), first)
@@ -82,7 +89,8 @@ def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, percen
     """
     sized = members.join(texts.select("doc", "size"), "doc")
     blocks = sized.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    shape = queries.groupBy("group").agg(F.ceil(F.count("*") / PART_QUERIES).cast("int").alias("parts")).join(blocks, "group")
+    parts = queries.groupBy("group").agg(F.ceil(F.count("*") / PART_QUERIES).cast("int").alias("parts"))
+    shape = stored(parts.join(blocks, "group"), "group_shapes")  # read back, so that Spark can split large groups in the joins with it
 
     def dealt(df: DataFrame, own: str, own_n: str, every: str, every_n: str, side: int) -> DataFrame:
         place = F.pmod(F.xxhash64("doc", F.lit(side)), own_n).cast("int").alias(own)
@@ -126,23 +134,20 @@ def components(links: DataFrame) -> DataFrame:
     Alternates between tying larger and smaller neighbours to the smallest one,
     until all ties are direct; the number of rounds grows with the logarithm of the longest chain.
     """
-    spark = links.sparkSession
 
-    def stored(df: DataFrame) -> DataFrame:
-        path = work_path(spark, "links")
-        df.where("doc != with").distinct().write.parquet(path)
-        return spark.read.schema("doc long, with long").parquet(path)
+    def kept(df: DataFrame) -> DataFrame:
+        return stored(df.where("doc != with").distinct(), "ties")
 
-    ties = stored(links.select(F.greatest("doc", "with").alias("doc"), F.least("doc", "with").alias("with")))
+    ties = kept(links.select(F.greatest("doc", "with").alias("doc"), F.least("doc", "with").alias("with")))
     while True:
         direct = ties.groupBy("doc").agg(F.count("*").alias("n"))
         if direct.where("n > 1").isEmpty() and ties.join(direct.select(F.col("doc").alias("with")), "with", "left_semi").isEmpty():
             return ties.select("doc", F.col("with").alias("component"))
         both = ties.unionByName(ties.select(F.col("with").alias("doc"), F.col("doc").alias("with")))
         least = both.groupBy("doc").agg(F.least("doc", F.min("with")).alias("least"))
-        ties = stored(both.join(least, "doc").where("with > doc").select(F.col("with").alias("doc"), F.col("least").alias("with")))
+        ties = kept(both.join(least, "doc").where("with > doc").select(F.col("with").alias("doc"), F.col("least").alias("with")))
         least = ties.groupBy("doc").agg(F.min("with").alias("least"))
-        ties = stored(ties.join(least, "doc").select(F.col("with").alias("doc"), F.col("least").alias("with")).unionByName(least.select("doc", F.col("least").alias("with"))))
+        ties = kept(ties.join(least, "doc").select(F.col("with").alias("doc"), F.col("least").alias("with")).unionByName(least.select("doc", F.col("least").alias("with"))))
 
 
 def shingle_rows(texts: DataFrame) -> DataFrame:
@@ -167,7 +172,7 @@ def similar_groups(postings: DataFrame) -> DataFrame:
 
 def group_cores(groups: DataFrame) -> DataFrame:
     """About ``CORE`` members of each group, and the document that names it."""
-    shares = groups.groupBy("group").agg(F.ceil(F.count("*") / CORE).alias("shares"))
+    shares = stored(groups.groupBy("group").agg(F.ceil(F.count("*") / CORE).alias("shares")), "group_shares")
     chosen = groups.join(shares, "group").where(F.pmod(F.xxhash64("doc", F.lit("core")), "shares") == 0).select("doc", "group")
     return chosen.unionByName(shares.select(F.col("group").alias("doc"), "group")).distinct()
 
@@ -206,13 +211,6 @@ def join_similar(documents: DataFrame, percent: int = 75) -> DataFrame:
     a text of fewer than five words is one shingle. ``doc_id`` is a unique integer; a
     row without one gets the component of its copies, or null if it has none.
     """
-    spark = documents.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = work_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = stored(shingle_sets(documents), "shingle_sets")
     same = ["n_shingles", "sum1", "sum2"]

@@ -72,19 +72,40 @@ def test_packing_keeps_every_token_once(documents, texts, tokenizer):
     assert all(n <= 256 and n & (n - 1) == 0 for n in sequences.values())
 
 
+def shingle_set(text: str) -> set[tuple[str, ...]]:
+    w = WORDS.findall(low(text))
+    return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+
+
+def similar_groups(texts: dict[int, str]) -> dict[int, tuple[int, int]]:
+    """Shingles and smallest linked id of every text, from all pairs."""
+    sets, parent = {d: shingle_set(t) for d, t in texts.items()}, {d: d for d in texts}
+    links = [(a, b) for a in texts for b in texts if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    while changed := [(a, b) for a, b in links if parent[a] != parent[b]]:
+        for a, b in changed:
+            parent[a] = parent[b] = min(parent[a], parent[b])
+    return {d: (len(sets[d]), parent[d]) for d in texts}
+
+
 def test_similarity_join_equals_brute_force(documents, texts):
-    sets = {}
-    for d, t in texts.items():
-        w = WORDS.findall(low(t))
-        sets[d] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    parent = {d: d for d in texts}
-    for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    parent[a] = parent[b] = min(parent[a], parent[b])
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.join_similar(documents).collect()}
-    assert got == {d: (len(sets[d]), parent[d]) for d in texts}
+    assert got == similar_groups(texts)
+
+
+def test_similarity_join_finds_all_links_of_loose_groups(spark, monkeypatch):
+    """Copies with so many changes that only some are similar, in groups of many blocks and parts."""
+    for name, value in (("CORE", 3), ("BLOCK_SHINGLES", 900), ("PART_QUERIES", 7)):
+        monkeypatch.setattr(near_duplicates, name, value)
+    draw, base, made = random.Random(7), [prose(k, 120).split() for k in (20, 21)], {}
+    for d in range(160):
+        words = list(base[d % 2])
+        for at in draw.sample(range(len(words)), draw.randint(1, 7)):
+            words[at] = f"w{draw.randint(0, 99)}"
+        made[1000 - d] = " ".join(words)
+    want = similar_groups(made)
+    assert 4 < len({c for _, c in want.values()}) < 150
+    got = near_duplicates.join_similar(spark.createDataFrame(list(made.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
 def test_languages_are_told_apart(documents, texts):
