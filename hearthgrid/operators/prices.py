@@ -36,18 +36,20 @@ def yearly_prices(current: DataFrame, dwellings: DataFrame) -> DataFrame:
     shuffle; the dwelling existence check then runs on the reduced rows, which
     is equivalent because it depends on the property only.
     """
+    # Date and transaction id as one number: a fixed-width buffer, so Spark hashes and doesn't sort.
+    order = F.expr(
+        "cast(unix_date(sale_date) as decimal(10, 0)) * 100000000000000000000BD + cast(transaction_id as decimal(19, 0))"
+    )
     last = (
         current.where(usable_sale())
         .groupBy("property_id", F.year("sale_date").alias("sale_year"))
-        .agg(F.max(F.struct("sale_date", "transaction_id", "sale_price")).alias("_last"))
-    )
-    return last.join(dwelling_ids(dwellings), "property_id", "left_semi").select(
-        "property_id",
-        "sale_year",
-        F.col("_last.sale_price").alias("price"),
-        F.col("_last.sale_date").alias("sale_date"),
-        F.col("_last.transaction_id").alias("transaction_id"),
+        .agg(
+            F.max_by("sale_price", order).alias("price"),
+            F.max("sale_date").alias("sale_date"),
+            F.max_by("transaction_id", order).alias("transaction_id"),
+        )
     )
+    return last.join(dwelling_ids(dwellings), "property_id", "left_semi")
 
 
 def price_as_of(

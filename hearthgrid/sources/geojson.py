@@ -2,7 +2,8 @@
 
 Bodies are parsed JVM-side into Spark's VARIANT type, which keeps each JSON
 value's own type, so a growth given as a JSON number is told apart from the
-same digits given as text. Unreadable files are separated for quarantine.
+same digits given as text. Of a member name given twice the last value counts,
+for which the session's setting is changed. Unreadable files are separated for quarantine.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ def _json_number(v: Column, path: str) -> Column:
 
 
 def _parsed(layer_files: DataFrame) -> DataFrame:
+    # JSON may repeat a member name; without this setting Spark takes such a body for broken.
+    layer_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     parsed = layer_files.select("file_id", "path", F.try_parse_json("body").alias("_v"), "body")
     return parsed.withColumn("_features", F.try_variant_get("_v", "$.features", "array<variant>"))
 

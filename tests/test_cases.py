@@ -14,6 +14,7 @@ from hearthgrid.operators import deeds as deed_ops
 from hearthgrid.operators import features, heatmap, prices
 from hearthgrid.operators.spatial import radius_join
 from hearthgrid.schemas import DEEDS, DWELLINGS
+from hearthgrid.sources import geojson
 
 
 def _dwelling(spark, pid=1, lon=34.78, lat=32.08):
@@ -141,3 +142,27 @@ def test_nearest_reaches_remote_points(spark):
     assert got[(3, "hospital")] == 10
     assert got[(2, "hospital")] in (10, 11)
     assert len(got) == 6
+
+
+def test_layer_with_a_repeated_member_is_read(spark):
+    feature = '{"geometry": {"coordinates": [1, 2.5]}, "properties": {"growth": 0.1, "growth": %s}}'
+    bodies = ['{"features": [%s, %s]}' % (feature % "0.5", feature % '"0.5"'), '{"features": [', '{"features": null}', None, '{"features": []}']
+    files = spark.createDataFrame([(k, f"/{k}", b) for k, b in enumerate(bodies)], "file_id long, path string, body string")
+    assert sorted(map(tuple, geojson.layer_points(files).collect())) == [(0, 0, 1.0, 2.5, 0.5), (0, 1, 1.0, 2.5, None)]
+    reasons = {r.file_id: r.reason for r in geojson.layer_quarantine(files).collect()}
+    assert reasons == {1: "invalid_json", 2: "features_not_array", 3: "null_body"}
+
+
+def test_heat_grid_equals_kernel_by_hand(spark):
+    points = [(24.0, 42.5, 1.0), (24.01, 42.5, 0.25), (24.0, 89.0, 1.0), (None, 42.5, 1.0), (24.0, 42.5, 0.0)]
+    got = {(r.cell_x, r.cell_y): r.density for r in heatmap.heat_grid(spark.createDataFrame(points, "lon double, lat double, weight double"), 10).collect()}
+    width, radius, intensity, want = 512 * 2**10, 12 + 28 / 3, 1 + 2 / 3, {}
+    for lon, lat, weight in points[:2]:
+        x, y = (lon + 180) / 360 * width, (1 - math.log(math.tan(math.pi / 4 + lat * math.pi / 360)) / math.pi) / 2 * width
+        for cx in range(int(x / 4) - 8, int(x / 4) + 9):
+            for cy in range(int(y / 4) - 8, int(y / 4) + 9):
+                d = math.hypot(cx * 4 + 2 - x, cy * 4 + 2 - y)
+                if d <= radius:
+                    share = weight * intensity * math.exp(-4.5 * (d / radius) ** 2) / math.sqrt(2 * math.pi)
+                    want[cx, cy] = want.get((cx, cy), 0) + share
+    assert got == pytest.approx(want, rel=1e-9)
