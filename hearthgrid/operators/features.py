@@ -409,3 +409,15 @@ def feature_snapshot(
         F.col("distance_method").cast("smallint"),
         F.to_timestamp_ntz(F.lit(updated_at)).alias("features_updated_at"),
     )
+
+
+def snapshot_domain_violations(snapshot: DataFrame) -> DataFrame:
+    """Feature rows whose horizon or distance method isn't a documented code, one row per broken rule; NULL breaks none."""
+    rules = {"horizon_years": HORIZONS, "distance_method": (1, 2)}
+    broken = [
+        F.when(~F.col(name).isin(*codes), F.struct(F.lit(name).alias("rule"), F.col(name).cast("smallint").alias("value")))
+        for name, codes in rules.items()
+    ]
+    return snapshot.select("property_id", "snapshot_year", "horizon_years", F.explode(F.array_compact(F.array(*broken))).alias("found")).select(
+        "property_id", "snapshot_year", "horizon_years", "found.*"
+    )

@@ -31,12 +31,20 @@ def heat_weights(points: DataFrame) -> DataFrame:
     return points.select("file_id", "feature_index", heat_weight(F.col("growth")).alias("weight"))
 
 
-def heat_grid(points: DataFrame, zoom: float = 10, cell_px: int = 4, weight_col: str = "weight") -> DataFrame:
+def heat_grid(
+    points: DataFrame,
+    zoom: float = 10,
+    cell_px: int = 4,
+    weight_col: str = "weight",
+    viewport: tuple[float, float, float, float] | None = None,
+) -> DataFrame:
     """Density per map cell at ``zoom`` (clamped to 8..14), cells with density > 0.
 
     ``points`` holds lon, lat and ``weight_col``; points without a position or
     beyond the Mercator latitude limit are dropped, and weight-0 points are
-    dropped early because they add nothing.
+    dropped early because they add nothing. A ``viewport`` (west, south, east,
+    north in degrees) keeps the cells centred in it, each with its full density:
+    points outside count as far as they reach in.
     """
     z = clamp_zoom(zoom)
     intensity = ramp(z, INTENSITY_RAMP)
@@ -52,6 +60,15 @@ def heat_grid(points: DataFrame, zoom: float = 10, cell_px: int = 4, weight_col:
         & (F.col(weight_col) > 0)
     ).select(x.alias("_x"), y.alias("_y"), F.col(weight_col).alias("_w"))
 
+    def inside(px, py, margin: float = 0.0):
+        west, south, east, north = map(F.lit, viewport)
+        left, top = mercator_px(west, north, z)
+        right, bottom = mercator_px(east, south, z)
+        return px.between(left - margin, right + margin) & py.between(top - margin, bottom + margin)
+
+    if viewport:
+        pts = pts.where(inside(F.col("_x"), F.col("_y"), radius))
+
     def cell_range(c: str):
         lo = F.ceil((F.col(c) - radius - half) / cell_px)
         hi = F.floor((F.col(c) + radius - half) / cell_px)
@@ -60,6 +77,8 @@ def heat_grid(points: DataFrame, zoom: float = 10, cell_px: int = 4, weight_col:
     spread = pts.select(
         "_x", "_y", "_w", F.explode(cell_range("_x")).alias("cell_x")
     ).select("*", F.explode(cell_range("_y")).alias("cell_y"))
+    if viewport:
+        spread = spread.where(inside(F.col("cell_x") * cell_px + half, F.col("cell_y") * cell_px + half))
     dx = F.col("cell_x") * cell_px + half - F.col("_x")
     dy = F.col("cell_y") * cell_px + half - F.col("_y")
     d2 = dx * dx + dy * dy

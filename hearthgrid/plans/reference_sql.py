@@ -169,6 +169,15 @@ SELECT transaction_id, property_id,
   END AS reason
 FROM cur WHERE reason IS NOT NULL"""
 
+IMPLAUSIBLE_SALES_SQL = f"""WITH {_CURRENT},
+cities AS (SELECT DISTINCT property_id, lower(trim(city_name)) AS city FROM dwellings),
+priced AS (
+  SELECT v.*, CAST(median(sale_price) OVER (PARTITION BY city, year(sale_date)) AS DOUBLE) AS median_price
+  FROM valid v JOIN cities USING (property_id)
+)
+SELECT transaction_id, property_id, sale_price, median_price FROM priced
+WHERE sale_price * 10 < median_price OR sale_price > 10 * median_price"""
+
 DEED_KEY_VIOLATIONS_SQL = """SELECT transaction_id, count(*) AS n_rows, count(DISTINCT recorded_at) AS n_versions,
        count(DISTINCT sale_price) AS n_prices
 FROM deeds GROUP BY transaction_id HAVING count(*) > 1"""
@@ -390,6 +399,7 @@ def reference_queries() -> dict[str, str]:
         "city_growth_summary": CITY_GROWTH_SUMMARY_SQL,
         "evaluate_growth": EVALUATE_GROWTH_SQL,
         "deed_rejections": DEED_REJECTIONS_SQL,
+        "implausible_sales": IMPLAUSIBLE_SALES_SQL,
         "deed_key_violations": DEED_KEY_VIOLATIONS_SQL,
         "deed_orphans": DEED_ORPHANS_SQL,
         "sales_history": SALES_HISTORY_SQL,

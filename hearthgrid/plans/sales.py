@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.operators import deeds as ops
-from hearthgrid.operators import stats
+from hearthgrid.operators import prices, stats, valuation
 from hearthgrid.plans.common import current_deeds, raw, store
 
 
@@ -83,3 +83,28 @@ def distinct_sold_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price quartiles per city and sale year."""
     return stats.city_price_quantiles(valid_sales(spark, data_dir), raw(spark, data_dir, "dwellings"))
+
+
+def implausible_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales priced over ten times above or below the median of their city and year."""
+    priced = valuation.with_median_price(valid_sales(spark, data_dir), raw(spark, data_dir, "dwellings"))
+    return priced.where(valuation.implausible()).select("transaction_id", "property_id", "sale_price", "median_price")
+
+
+def plausible_yearly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly prices from the valid sales that aren't implausible."""
+    dwellings = raw(spark, data_dir, "dwellings")
+    priced = valuation.with_median_price(valid_sales(spark, data_dir), dwellings)
+    return prices.yearly_prices(priced.where(~valuation.implausible()), dwellings)
+
+
+def city_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price index per city and year from repeat sales of the same properties."""
+    return valuation.city_price_index(plausible_yearly_prices(spark, data_dir), raw(spark, data_dir, "dwellings"))
+
+
+def current_dwelling_values(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Each sold dwelling's estimated value in ``year``."""
+    dwellings = raw(spark, data_dir, "dwellings")
+    yearly = store(plausible_yearly_prices(spark, data_dir), "plausible_yearly_prices")
+    return valuation.current_values(yearly, dwellings, valuation.city_price_index(yearly, dwellings), year)
