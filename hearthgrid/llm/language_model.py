@@ -24,6 +24,10 @@ ENDINGS = 64
 WORDS = SYMBOLS - ENDINGS - 1
 END = np.uint64(0)  # stands for the text's end among the words' hashes
 WINDOW = 32
+LANES = 256
+BLOCK = 1 << 20  # tokens that are trained on or scored together
+#: Sixteenths of the rows that each round of training reads, and its learning rate. Together they are all rows, once.
+ROUNDS = ((0, 1, 0.01), (1, 4, 0.006), (4, 16, 0.003))
 
 
 def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +77,12 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
+
+
+def softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(np.clip(x, -60, 60))
+    return x / (x @ np.ones((x.shape[1], 1), x.dtype))
 
 
 class GatedModel:
@@ -81,84 +90,107 @@ class GatedModel:
 
     def __init__(self, hidden: int = 24, embedded: int = 16, seed: int = 1):
         draw = np.random.default_rng(seed)
-        shapes = {"emb": (SYMBOLS, embedded), "w": (embedded, 3 * hidden), "u": (hidden, 3 * hidden), "b": (3 * hidden,), "c": (hidden, CLASSES), "cb": (CLASSES,), "m": (hidden, SYMBOLS), "mb": (SYMBOLS,)}
-        self.p = {k: (draw.normal(0, 0.15, s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
-        self.hidden = hidden
-
-    def step(self, inputs: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Next state from the symbols' projected ``inputs`` and the state; also the gates, for training."""
-        k, u = self.hidden, self.p["u"]
-        gates = sigmoid(inputs[:, : 2 * k] + h @ u[:, : 2 * k])
-        update, reset = gates[:, :k], gates[:, k:]
-        new = np.tanh(inputs[:, 2 * k :] + (reset * h) @ u[:, 2 * k :])
-        return update * h + (1 - update) * new, update, reset, new
-
-    def predict(self, h: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log probabilities of the symbols after states ``h``, and both softmaxes."""
-        at = np.arange(len(h))
-        classes = h @ self.p["c"] + self.p["cb"]
-        members = (h @ self.p["m"] + self.p["mb"]).reshape(-1, CLASSES, MEMBERS)[at, symbols // MEMBERS]
-        both = []
-        for x in (classes, members):
-            x = np.exp(x - x.max(1, keepdims=True))
-            both.append(x / x.sum(1, keepdims=True))
-        return np.log(both[0][at, symbols // MEMBERS]) + np.log(both[1][at, symbols % MEMBERS]), *both
-
-    def train(self, stream: np.ndarray, lanes: int = 64, rounds: int = 3, rate: float = 0.01) -> None:
-        """Truncated backpropagation: gradients stay in a window, the state goes on to the next one."""
-        width = (len(stream) - 1) // lanes
-        if width < 1:
+        shapes = {"emb": (SYMBOLS, embedded), "w": (3, embedded, hidden), "u": (3, hidden, hidden), "b": (3, hidden), "c": (hidden, CLASSES), "cb": (CLASSES,), "m": (CLASSES, hidden, MEMBERS), "mb": (CLASSES, MEMBERS)}
+        self.p = {k: (np.zeros(s) if k in ("b", "cb", "mb") else draw.normal(0, 0.15, s)).astype(np.float32) for k, s in shapes.items()}
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+        self.steps, self.hidden = 0.0, hidden
+
+    def state(self) -> np.ndarray:
+        """Weights, moments of their gradients and the number of steps as one vector."""
+        return np.concatenate([*(v.ravel() for part in (self.p, self.first, self.second) for v in part.values()), [self.steps]])
+
+    def restore(self, state: np.ndarray) -> None:
+        at = 0
+        for part in (self.p, self.first, self.second):
+            for k, v in part.items():
+                part[k], at = state[at : at + v.size].reshape(v.shape).astype(np.float32), at + v.size
+        self.steps = float(state[-1])
+
+    def inputs(self) -> np.ndarray:
+        """What each symbol adds to the update gate, the reset gate and the new state."""
+        return self.p["emb"] @ self.p["w"] + self.p["b"][:, None]
+
+    def step(self, inputs: np.ndarray, symbols: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The state after ``symbols``; also the gates and the new part, for training."""
+        u = self.p["u"]
+        update, reset = (sigmoid(inputs[k].take(symbols, 0) + h @ u[k]) for k in (0, 1))
+        new = np.tanh(inputs[2].take(symbols, 0) + (reset * h) @ u[2])
+        return new + update * (h - new), update, reset, new
+
+    def predict(self, h: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Log probabilities of the symbols after states ``h``, both softmaxes, and the rows of each class."""
+        at, own = np.arange(len(h)), (symbols // MEMBERS).astype(np.uint8)
+        rows = np.split(np.argsort(own, kind="stable"), np.cumsum(np.bincount(own, minlength=CLASSES))[:-1])
+        members = np.empty((len(h), MEMBERS), np.float32)
+        for k, of in enumerate(rows):
+            members[of] = h.take(of, 0) @ self.p["m"][k] + self.p["mb"][k]
+        classes, members = softmax(h @ self.p["c"] + self.p["cb"]), softmax(members)
+        return np.log(classes[at, own]) + np.log(members[at, symbols % MEMBERS]), classes, members, rows
+
+    def train(self, stream: np.ndarray, rate: float = 0.01) -> None:
+        """Truncated backpropagation: gradients stay in a window, the state goes on to the next one.
+
+        The stream is read in parallel lanes, which overlap a little so that none of it is left out.
+        """
+        n = len(stream) - 1
+        if n < 1:
             return
-        seen, wanted = (stream[k : k + lanes * width].reshape(lanes, width) for k in (0, 1))
-        first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        k, n = self.hidden, 0
-        for _ in range(rounds):
-            h = np.zeros((lanes, k), np.float32)
-            for a in range(0, width, WINDOW):
-                x, y, past = seen[:, a : a + WINDOW].T, wanted[:, a : a + WINDOW].T, []
-                for symbols in x:
-                    inputs = self.p["emb"][symbols] @ self.p["w"] + self.p["b"]
-                    past.append((h, *self.step(inputs, h)))
-                    h = past[-1][1]
-                states, flat = np.concatenate([s[1] for s in past]), y.ravel()
-                _, dc, dm = self.predict(states, flat)
-                at = np.arange(len(flat))
-                dc[at, flat // MEMBERS] -= 1
-                dm[at, flat % MEMBERS] -= 1
-                wide = np.zeros((len(flat), CLASSES, MEMBERS), np.float32)
-                wide[at, flat // MEMBERS] = dm
-                wide = wide.reshape(-1, SYMBOLS)
-                g = {name: np.zeros_like(v) for name, v in self.p.items()}
-                g["c"], g["cb"], g["m"], g["mb"] = states.T @ dc, dc.sum(0), states.T @ wide, wide.sum(0)
-                out, dh = (dc @ self.p["c"].T + wide @ self.p["m"].T).reshape(len(x), lanes, k), np.zeros((lanes, k), np.float32)
-                for t in range(len(x) - 1, -1, -1):
-                    before, _, update, reset, new = past[t]
-                    dh = dh + out[t]
-                    dnew = dh * (1 - update) * (1 - new**2)
-                    dreset = dnew @ self.p["u"][:, 2 * k :].T
-                    dgates = np.concatenate([dh * (before - new) * update * (1 - update), dreset * before * reset * (1 - reset)], 1)
-                    whole = np.concatenate([dgates, dnew], 1)
-                    g["u"][:, : 2 * k] += before.T @ dgates
-                    g["u"][:, 2 * k :] += (reset * before).T @ dnew
-                    g["w"] += self.p["emb"][x[t]].T @ whole
-                    g["b"] += whole.sum(0)
-                    np.add.at(g["emb"], x[t], whole @ self.p["w"].T)
-                    dh = dh * update + dreset * reset + dgates @ self.p["u"][:, : 2 * k].T
-                n += 1
-                for name, slope in g.items():
-                    slope = np.clip(slope / len(flat), -1, 1)
-                    first[name] += 0.1 * (slope - first[name])
-                    second[name] += 0.01 * (slope**2 - second[name])
-                    self.p[name] -= rate * (first[name] / (1 - 0.9**n)) / (np.sqrt(second[name] / (1 - 0.99**n)) + 1e-6)
+        lanes = min(n, max(16, min(LANES, n // 4096)))
+        width = -(-n // lanes)
+        places = np.linspace(0, n - width, lanes).astype(np.int64)[:, None] + np.arange(width)
+        seen, wanted = stream[places].T, stream[places + 1].T
+        k, h = self.hidden, np.zeros((lanes, self.hidden), np.float32)
+        for a in range(0, width, WINDOW):
+            x, y, past = seen[a : a + WINDOW], wanted[a : a + WINDOW].ravel(), []
+            inputs = self.inputs()
+            for symbols in x:
+                past.append((h, *self.step(inputs, symbols, h)))
+                h = past[-1][1]
+            states, at = np.concatenate([s[1] for s in past]), np.arange(len(y))
+            _, dc, dm, rows = self.predict(states, y)
+            dc[at, y // MEMBERS] -= 1
+            dm[at, y % MEMBERS] -= 1
+            g = {"c": states.T @ dc, "cb": dc.sum(0), "m": np.zeros_like(self.p["m"]), "mb": np.zeros_like(self.p["mb"])}
+            out = dc @ self.p["c"].T
+            for c, of in enumerate(rows):
+                own = dm.take(of, 0)
+                g["m"][c], g["mb"][c] = states.take(of, 0).T @ own, own.sum(0)
+                out[of] += own @ self.p["m"][c].T
+            out, dh = out.reshape(len(x), lanes, k), np.zeros((lanes, k), np.float32)
+            slopes, back = np.empty((3, len(x), lanes, k), np.float32), self.p["u"].transpose(0, 2, 1).copy()
+            for t in range(len(x) - 1, -1, -1):
+                before, _, update, reset, new = past[t]
+                dh += out[t]
+                kept = dh * update
+                slopes[2, t] = dnew = (dh - kept) * (1 - new * new)
+                dreset = (dnew @ back[2]) * reset
+                slopes[0, t] = dupdate = kept * (before - new) * (1 - update)
+                slopes[1, t] = dgate = dreset * before * (1 - reset)
+                dh = kept + dreset + dupdate @ back[0] + dgate @ back[1]
+            before, reset = (np.concatenate([s[i] for s in past]) for i in (0, 3))
+            slopes = slopes.reshape(3, -1, k)
+            g["u"] = np.stack([before.T @ slopes[0], before.T @ slopes[1], (reset * before).T @ slopes[2]])
+            order = np.argsort(x.ravel(), kind="stable")
+            found, start = np.unique(x.ravel()[order], return_index=True)
+            by_symbol = np.zeros((3, SYMBOLS, k), np.float32)
+            for i in range(3):
+                by_symbol[i, found] = np.add.reduceat(slopes[i].take(order, 0), start)
+            g["w"], g["b"], g["emb"] = self.p["emb"].T @ by_symbol, by_symbol.sum(1), (by_symbol @ self.p["w"].transpose(0, 2, 1)).sum(0)
+            self.steps += 1
+            for name, slope in g.items():
+                slope = np.clip(slope / len(y), -1, 1)
+                self.first[name] += 0.1 * (slope - self.first[name])
+                self.second[name] += 0.01 * (slope**2 - self.second[name])
+                self.p[name] -= rate * (self.first[name] / (1 - 0.9**self.steps)) / (np.sqrt(self.second[name] / (1 - 0.99**self.steps)) + 1e-6)
 
     def score(self, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log probability (base e) of each whole text; the state runs through from its start to its end."""
         counts = np.diff(first)
         order = np.argsort(-counts, kind="stable")
         start, length = first[:-1][order], counts[order]
-        inputs = self.p["emb"] @ self.p["w"] + self.p["b"]
+        inputs = self.inputs()
         h, total = np.zeros((len(start), self.hidden), np.float32), np.zeros(len(start))
-        previous = np.zeros(len(start), np.int64)  # a text begins after an end
+        previous = np.zeros(len(start), np.uint8)  # a text begins after an end
         states, wanted, rows = [], [], []
 
         def settle() -> None:
@@ -168,8 +200,8 @@ class GatedModel:
 
         for t in range(length[0] if len(length) else 0):
             n = int(np.searchsorted(-length, -t, "left"))
-            h = self.step(inputs[previous[:n]], h[:n])[0]
-            previous = symbols[start[:n] + t].astype(np.int64)
+            h = self.step(inputs, previous[:n], h[:n])[0]
+            previous = symbols[start[:n] + t]
             states.append(h), wanted.append(previous), rows.append(np.arange(n))
             if len(rows) * n > 20_000 or t == length[0] - 1 or len(rows) > 500:
                 settle()
@@ -178,20 +210,64 @@ class GatedModel:
         return out
 
 
-def score_texts(documents: DataFrame, learn_from: Column, sample: int = 600, frequent: int = 1 << 17) -> DataFrame:
+def train_model(symbols: DataFrame) -> GatedModel:
+    """A model fitted on all rows' ``symbols``, whole.
+
+    In each round every task goes on from the same model with its own rows; the
+    next round begins with the average of their models, weighted by tokens. The
+    first rounds are short, so that the tasks don't part before they have much in common.
+    """
+    model = GatedModel()
+
+    def fit(first: int, last: int, rate: float) -> None:
+        start = model.state()
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, held, size, seen = GatedModel(), [np.zeros(1, np.uint8)], 0, 0
+            own.restore(start)
+            for batch in batches:
+                for text in batch.column("symbols"):
+                    held.append(np.frombuffer(text.as_buffer(), np.uint8))
+                    size, seen = size + len(held[-1]), seen + len(held[-1])
+                    if size >= BLOCK:
+                        own.train(np.concatenate(held), rate)
+                        held, size = [np.zeros(1, np.uint8)], 0
+            own.train(np.concatenate(held), rate)
+            if seen:
+                yield pa.RecordBatch.from_arrays([pa.array([(own.state() * seen).tobytes()]), pa.array([float(seen)])], ["state", "n"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, n = np.zeros(len(start)), 0.0
+            for batch in batches:
+                for state, seen in zip(batch.column("state"), batch.column("n").to_pylist()):
+                    total, n = total + np.frombuffer(state.as_buffer()), n + seen
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([n])], ["state", "n"])
+
+        rows = symbols.where(F.pmod(F.xxhash64("row"), F.lit(16)).between(first, last - 1)).select("symbols")
+        sums = rows.mapInArrow(train, "state binary, n double").repartition(8).mapInArrow(add, "state binary, n double").collect()
+        if sums:
+            model.restore(sum(np.frombuffer(r.state) for r in sums) / sum(r.n for r in sums))
+
+    for part in ROUNDS:
+        fit(*part)
+    return model
+
+
+def score_texts(documents: DataFrame, learn_from: Column, frequent: int = 1 << 17) -> DataFrame:
     """Log10 probability of every whole text, next to that of single-word counts.
 
-    Counts cover all tokens of all rows that satisfy ``learn_from``; the network's
-    weights are fitted on ``sample`` of those documents. Tokens are words between
-    white space, A-Z lower-cased, and one end per text; a null text has only the
-    end. The counts of the ``frequent`` commonest words go to every task, all
-    other words meet theirs in a join.
+    Counts and the network's weights are learned from all tokens of all rows that
+    satisfy ``learn_from``. Tokens are words between white space, A-Z lower-cased,
+    and one end per text; a null text has only the end. The counts of the
+    ``frequent`` commonest words go to every task, all other words meet theirs in
+    a join. The weights depend a little on how the rows are spread over tasks.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens with a count),
     ``train_tokens``, ``base_score`` and ``score``.
     """
     spark = documents.sparkSession
-    counts_path, parts_path = work_path(spark, "word_counts"), work_path(spark, "text_scores")
+    counts_path, parts_path = work_path(spark, "word_counts"), work_path(spark, "text_symbols")
     learned = documents.where(learn_from)
     count_words(learned).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
@@ -218,32 +294,10 @@ def score_texts(documents: DataFrame, learn_from: Column, sample: int = 600, fre
         found = np.where(hashes == END, 0, found)
         return np.where(found >= 0, found, WORDS + 1 + endings).astype(np.uint8), at, known & (known_n[at] > 0)
 
-    model, stream = GatedModel(), []
-    texts = learned.where("text is not null").select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(sample)
-    picked = learned.select("doc_id", F.substring("text", 1, 20_000).alias("text")).join(F.broadcast(texts.select("doc_id").distinct()), "doc_id").toPandas()
-    for text in picked.sort_values(["doc_id", "text"]).text.dropna():
-        data = np.frombuffer(text.encode(), np.uint8)
-        hashes, endings, _ = tokens(data, np.array([0, len(data)]))
-        stream.append(symbols_of(hashes, endings)[0])
-    if stream:
-        model.train(np.concatenate([np.zeros(1, np.uint8), *stream]).astype(np.int64))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, size = TaskContext.get().partitionId() << 40, [], 0
-
-        def finish() -> pa.RecordBatch:
-            nonlocal number
-            ids = pa.concat_arrays([h[0] for h in held])
-            lengths = np.concatenate([np.diff(h[2]) for h in held])
-            total = model.score(np.concatenate([h[1] for h in held]), np.concatenate([[0], np.cumsum(lengths)])) / np.log(10)
-            columns = [pa.array(np.concatenate([h[k] for h in held])) for k in (3, 4, 5)]
-            rare = pa.concat_arrays([h[6] for h in held])
-            row = pa.array(np.arange(number, number + len(ids)))
-            number += len(ids)
-            held.clear()
-            return pa.RecordBatch.from_arrays([ids, row, pa.array(lengths), pa.array(total), *columns, rare], ["doc_id", "row", "n_tokens", "symbols", "n_known", "counts", "groups", "rare"])
-
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 40
         for batch, data, offsets in text_blocks(batches):
             hashes, endings, first = tokens(data, offsets)
             symbols, at, known = symbols_of(hashes, endings)
@@ -252,28 +306,52 @@ def score_texts(documents: DataFrame, learn_from: Column, sample: int = 600, fre
             rare = ~known & (hashes != END)
             ends = np.concatenate([[0], np.cumsum(np.bincount(row[rare], minlength=n))]).astype(np.int32)
             plain = np.where(known, np.log10(known_n[at] + 0.1), np.where(rare, 0.0, -1.0))
-            held.append((
-                batch.column("doc_id"), symbols, first, np.bincount(row, known, n).astype(np.int64), np.bincount(row, plain, n),
-                np.bincount(row, grouped * (np.where(known, plain, 0) - shares[endings]), n),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64))),
-            ))
-            size += len(data)
-            if size > 24 << 20:
-                size = 0
-                yield finish()
+            columns = {
+                "doc_id": batch.column("doc_id"), "learned": batch.column("learned"), "row": pa.array(np.arange(number, number + n)), "n_tokens": pa.array(np.diff(first)),
+                "symbols": pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(symbols)]),
+                "n_known": pa.array(np.bincount(row, known, n).astype(np.int64)), "counts": pa.array(np.bincount(row, plain, n)),
+                "groups": pa.array(np.bincount(row, grouped * (np.where(known, plain, 0) - shares[endings]), n)),
+                "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64))),
+            }
+            number += n
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    schema = f"doc_id {kind}, learned boolean, row long, n_tokens long, symbols binary, n_known long, counts double, groups double, rare array<long>"
+    documents.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learned")).mapInArrow(read, schema).write.parquet(parts_path)
+    parts = spark.read.parquet(parts_path)
+    model = train_model(parts.where("learned"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def finish() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            held.clear()
+            texts = [np.frombuffer(t.as_buffer(), np.uint8) for t in table["symbols"]]
+            total = model.score(np.concatenate(texts), np.cumsum([0, *map(len, texts)])) / np.log(10)
+            return table.set_column(table.column_names.index("symbols"), "symbols", pa.array(total)).to_batches()[0]
+
+        for batch in batches:
+            sizes = np.cumsum(batch.column("n_tokens").to_numpy())
+            edges = [0, *(np.flatnonzero(np.diff(sizes // (4 * BLOCK))) + 1).tolist(), batch.num_rows]
+            for a, b in zip(edges, edges[1:]):
+                if b > a:
+                    held.append(batch.slice(a, b - a))
+                if sum(x.column("symbols").nbytes for x in held) > 3 * BLOCK:
+                    yield finish()
         if held:
             yield finish()
 
-    schema = f"doc_id {kind}, row long, n_tokens long, symbols double, n_known long, counts double, groups double, rare array<long>"
-    documents.select("doc_id", "text").mapInArrow(score, schema).write.parquet(parts_path)
-    parts = spark.read.parquet(parts_path)
+    scored = parts.select("doc_id", "row", "n_tokens", "symbols", "n_known", "counts", "groups").mapInArrow(
+        score, f"doc_id {kind}, row long, n_tokens long, symbols double, n_known long, counts double, groups double"
+    )
     rare = parts.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     seen = rare.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("rare_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_counts"),
     )
     rare_counts = F.coalesce("rare_counts", F.lit(0.0))
-    return parts.drop("rare").join(seen, "row", "left").select(
+    return scored.join(seen, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(n_all).cast("long").alias("train_tokens"),
         (F.col("counts") + rare_counts - F.col("n_tokens") * float(np.log10(n_all + 0.1 * (n_distinct + 1)))).alias("base_score"),
         (F.col("symbols") + F.col("groups") + rare_counts).alias("score"),

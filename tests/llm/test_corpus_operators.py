@@ -152,6 +152,16 @@ def test_word_counts_give_the_base_score(documents, texts):
         assert r.score < 0
 
 
+def test_language_model_learns_from_all_text(spark):
+    """What comes late in long texts, or in few of many documents, shapes the scores too."""
+    plain, late = " ".join(["one two"] * 6000), " ".join(["red blue"] * 6000)
+    learned = [(k, f"{plain} {late}") for k in range(8)]
+    asked = [(100, " ".join(["red blue"] * 50)), (101, " ".join(["red red blue blue"] * 25))]
+    frame = spark.createDataFrame([*learned, *asked], "doc_id long, text string").repartition(2)
+    got = {r.doc_id: r.score - r.base_score for r in language_model.score_texts(frame, frame.doc_id < 100).collect()}
+    assert got[100] > got[101] + 10  # both have the same words; only the first has their learned order
+
+
 def test_repeats_equal_brute_force(documents, texts):
     seen: set[bytes] = set()
     got = {r.doc_id: r for r in repeated_passages.remove_repeats(documents).collect()}
