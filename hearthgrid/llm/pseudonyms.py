@@ -22,13 +22,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from hearthgrid.llm.arrays import text_blocks
 
 ROUNDS = 10
+PIECE = 64
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # up to 2099-12-31
 
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "secret": r"(?i:(?:token|password|passwd|secret|api_?key)[\"']? {0,3}[=:] {0,3}[\"']?)[A-Za-z0-9_\-]{8,128}",
+    "secret": r"(?i:(?:token|password|passwd|secret|api_?key)[\"']? {0,3}[=:] {0,3})"
+    r"(?:\"(?:\\.|[^\"\\]){8,}+(?=\")|'(?:\\.|[^'\\]){8,}+(?=')|[\"']?[^\s\"']{8,})",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "date": r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)(?![\d/-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
@@ -63,7 +65,17 @@ def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
 
 
 def permute_text(text: str, key: bytes, back: bool = False) -> str:
-    """Digits become digits and letters letters of the same case; all else stays."""
+    """Digits become digits and letters letters of the same case; all else stays.
+
+    Long texts are permuted piece by piece, each with a key that depends on the pseudonym before it.
+    """
+    if len(text) > PIECE:
+        out = []
+        for a in range(0, len(text), PIECE):
+            piece = text[a : a + PIECE]
+            out.append(permute_text(piece, key, back))
+            key = hashlib.blake2b((piece if back else out[-1]).encode("utf-8", "surrogatepass"), key=key).digest()
+        return "".join(out)
     places = [(i, chars, chars.index(c)) for i, c in enumerate(text) for chars in CLASSES if c in chars]
     size = value = 0
     for _, chars, digit in places:
@@ -152,7 +164,8 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, int]]
 
         def one(match: re.Match) -> str:
             nonlocal n
-            made = pseudonym(match.lastgroup, match[0], key, back)
+            make = pseudonym if len(match[0]) <= 256 else pseudonym.__wrapped__  # long values would fill the cache
+            made = make(match.lastgroup, match[0], key, back)
             n += made is not None
             return match[0] if made is None else made
 

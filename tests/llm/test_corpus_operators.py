@@ -185,6 +185,20 @@ def test_pseudonyms_keep_format_links_and_turn_back(spark):
     assert sorted(pseudonyms.permute(v, 1000, b"k") for v in range(1000)) == list(range(1000))
 
 
+def test_named_secrets_are_hidden_whole():
+    # All secrets are made up for the test.
+    draw = random.Random(1)
+    long, parts = ("".join(draw.choices("abcdefghijkmnopqrstuvwxyz0123456789", k=n)) for n in (300, 120))
+    jwt = f"{parts[:36]}.{parts[36:80]}/+{parts[80:]}=="
+    hide, show = pseudonyms.replacer(b"k"), pseudonyms.replacer(b"k", back=True)
+    for text, secret in ((f"token={long} end", long), (f'{{"token": "{jwt}", "n": 1}}', jwt), ("password: 'correct horse battery' end", "correct horse battery")):
+        hidden, n = hide(text)
+        before, after = text.split(secret)
+        made = hidden[len(before) : len(hidden) - len(after)]
+        assert n == 1 and hidden == before + made + after and show(hidden) == (text, 1)
+        assert all(made[k : k + 12] != secret[k : k + 12] for k in range(len(secret) - 11))
+
+
 def test_rule_counts(documents, texts):
     for r in rules.judge_quality(documents).collect():
         text, words = texts[r.doc_id], WORDS.findall(texts[r.doc_id])
