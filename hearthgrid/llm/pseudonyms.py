@@ -35,12 +35,13 @@ PATTERNS = {
     "date": r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)(?![\d/-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "card": r"(?<![\d-])\d(?:[ -]?\d){12,}+(?!-)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])",
 }
 #: All patterns need one of these characters, and none spans lines.
 HINT = re.compile(r"[0-9@=:]")
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+PHONE = re.compile(f"(?P<phone>{PATTERNS['phone']})")
 
 
 def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -156,6 +157,55 @@ def pseudonym(kind: str, found: str, key: bytes, back: bool = False) -> str | No
     return _pseudonym(kind, found, hashlib.blake2b(kind.encode(), key=key).digest(), back)
 
 
+def _part(kind: str, found: str, a: int, b: int, others: list[tuple[int, int]], key: bytes, back: bool) -> str | None:
+    """The pseudonym of ``found[a:b]`` if valid; with it, none of the ``others`` may become valid, or the way back would take them."""
+    made = pseudonym(kind, found[a:b], key, back)
+    while made is not None:
+        whole = found[:a] + made + found[b:] if others else ""
+        if all(pseudonym(kind, whole[c:d], key, back) is None for c, d in others):
+            break
+        made = pseudonym(kind, made, key, back)
+    return made
+
+
+def _ibans(found: str, key: bytes, back: bool) -> list[tuple[int, int, str]]:
+    """The IBAN that ``found`` begins with; short words after it match its pattern too."""
+    tried: list[tuple[int, int]] = []
+    for end in reversed([m.end() for m in re.finditer(r"[A-Z0-9]+", found)]):
+        if len(found[:end].replace(" ", "")) >= 12:
+            if made := _part("iban", found, 0, end, tried, key, back):
+                return [(0, end, made)]
+            tried.append((0, end))
+    return []
+
+
+def _cards(found: str, key: bytes, back: bool) -> list[tuple[int, int, str]]:
+    """Card numbers among groups of digits: all groups but the last have four digits or more, unless nothing else is there."""
+    groups = [m.span() for m in re.finditer(r"\d+", found)]
+    cards, tried, i = [], [], 0
+    while i < len(groups):
+        start, n, after = groups[i][0], 0, i + 1
+        tried = [t for t in tried if t[1] > start]
+        for k in range(i, len(groups)):
+            a, end = groups[k]
+            n += end - a
+            if n > 19:
+                break
+            if n > 12:
+                if made := _part("card", found, start, end, tried, key, back):
+                    cards.append((start, end, made))
+                    tried, after = [], k + 1
+                    break
+                tried.append((start, end))
+            if end - a < 4:
+                break
+        i = after
+    whole = (0, len(found))
+    if not cards and sum(b - a for a, b in groups) < 20 and whole not in tried and (made := _part("card", found, *whole, tried, key, back)):
+        cards.append((*whole, made))
+    return cards
+
+
 def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, int]]:
     """A function from a text to its pseudonymised form and the number of values replaced."""
 
@@ -164,10 +214,22 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, int]]
 
         def one(match: re.Match) -> str:
             nonlocal n
-            make = pseudonym if len(match[0]) <= 256 else pseudonym.__wrapped__  # long values would fill the cache
-            made = make(match.lastgroup, match[0], key, back)
+            kind, found = match.lastgroup, match[0]
+            if kind in ("card", "iban"):
+                parts = (_cards if kind == "card" else _ibans)(found, key, back)
+                n += len(parts)
+                other = ANY if parts else PHONE
+                if not parts and (kind == "iban" or len(re.sub(r"\D", "", found)) < 20):
+                    return found
+                out, at = [], 0
+                for a, b, made in [*parts, (len(found), len(found), "")]:
+                    out += other.sub(one, found[at:a]), made
+                    at = b
+                return "".join(out)
+            make = pseudonym if len(found) <= 256 else pseudonym.__wrapped__  # long values would fill the cache
+            made = make(kind, found, key, back)
             n += made is not None
-            return match[0] if made is None else made
+            return found if made is None else made
 
         if not HINT.search(text):
             return text, 0

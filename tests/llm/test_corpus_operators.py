@@ -199,6 +199,23 @@ def test_named_secrets_are_hidden_whole():
         assert all(made[k : k + 12] != secret[k : k + 12] for k in range(len(secret) - 11))
 
 
+def test_numbers_beside_cards_and_ibans_dont_keep_them_visible():
+    # Well-known test numbers, not real accounts.
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    texts = [(f"{card} 123", card), (f"{card} 12/26", card), ("2 4111111111111111", "4111111111111111"), (f"12345 {card} 7", card), (f"{iban} EUR", iban), (f"{iban} PAID", iban)]
+    for k in range(30):
+        hide, show = pseudonyms.replacer(b"%d" % k), pseudonyms.replacer(b"%d" % k, back=True)
+        for text, value in texts:
+            hidden, n = hide(text)
+            before, after = text.split(value)
+            assert n == 1 and value not in hidden and hidden.startswith(before) and hidden.endswith(after) and show(hidden) == (text, 1)
+        assert hide(f"{card} 123")[0] == hide(card)[0] + " 123"
+    many = " ".join([card] * 3000)
+    assert hide(many)[1] == 3000 and show(hide(many)[0])[0] == many
+    assert hide("12345678901234567890 212 555 0100")[1] == 1
+    assert hide("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20")[1] == 0
+
+
 def test_rule_counts(documents, texts):
     for r in rules.judge_quality(documents).collect():
         text, words = texts[r.doc_id], WORDS.findall(texts[r.doc_id])
