@@ -14,14 +14,15 @@ from hearthgrid.llm import decontamination, language, near_duplicates, packing,
 from hearthgrid.llm.queries import pseudonym_key, table, tokenizer_path
 from hearthgrid.session import work_path
 
-#: Mean length of the matches with the predicted language; text in no known language has shorter ones.
-LEAST_PHRASE = 2.0
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any of the labelled languages; missing labels are filled in."""
+    """Drop documents without text in any of the labelled languages; missing labels are filled in.
+
+    Short texts may need some more matches than the limit allows, as their mean length varies more.
+    """
     found = language.identify_languages(docs)
-    known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("phrase_length") >= LEAST_PHRASE)).select("doc_id", "lang_pred").distinct()
+    expected = F.col("phrase_length") * F.col("n_phrases") / language.least_phrase_length(language.language_samples(docs))
+    known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("n_phrases") <= expected + 1 + F.sqrt(expected))).select("doc_id", "lang_pred").distinct()
     return docs.join(known, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -115,6 +115,24 @@ def language_samples(labelled: DataFrame, documents_each: int = 48, characters_e
     return tuple((lang, "\n".join(own)) for lang, own in texts.items())
 
 
+def least_phrase_length(samples: tuple[tuple[str, str], ...], piece: int = 400) -> float:
+    """Mean match length that tells text in a sampled language from text in another one.
+
+    Each language is left out in turn: pieces of the second half of its sample are
+    matched with the first halves of its own and of all others. The limit lies
+    between both. With fewer than two languages, it only rules out what matches by chance.
+    """
+    if len(samples) < 2:
+        return 2.0
+    parser = CrossParser(tuple((lang, text[: len(text) // 2]) for lang, text in samples))
+    own, other = [], []
+    for k, (_, text) in enumerate(samples):
+        needed, sizes = parser.phrases([text[a : a + piece] for a in range(len(text) // 2, len(text), piece)])
+        own.append(np.percentile(sizes / needed[:, k], 5))
+        other.append(np.percentile(sizes / np.delete(needed, k, 1).min(1), 95))
+    return float(max(2.0, min(min(own), np.sqrt(min(own) * max(other)))))
+
+
 def identify_languages(documents: DataFrame, learn_from: Column | None = None, **sample: int) -> DataFrame:
     """The language whose labelled text needs the fewest phrases to spell out each document.
 
@@ -125,8 +143,8 @@ def identify_languages(documents: DataFrame, learn_from: Column | None = None, *
 
     Returns one row per document: ``doc_id``, ``lang_pred`` (``und`` for null
     texts, texts without a letter, and without any labelled text), ``score``
-    (0 to 1: how far the other languages are behind) and ``phrase_length``
-    (mean length of the matches; about 1 to 2 for text in no known language).
+    (0 to 1: how far the other languages are behind), ``phrase_length`` (mean length
+    of the matches; see ``least_phrase_length``) and ``n_phrases`` (their number).
     """
     labelled = documents.select("doc_id", "lang", "text")
     samples = language_samples(labelled.where(learn_from) if learn_from is not None else labelled, **sample)
@@ -136,17 +154,18 @@ def identify_languages(documents: DataFrame, learn_from: Column | None = None, *
         for batch, _, _ in text_blocks(batches, max_bytes=1 << 20):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             n = len(texts)
-            best, score, length = [UNKNOWN] * n, np.zeros(n), np.zeros(n)
+            best, score, length, count = [UNKNOWN] * n, np.zeros(n), np.zeros(n), np.zeros(n, np.int64)
             if samples:
                 parser = cross_parser(samples)
                 needed, sizes = parser.phrases(texts)
                 cost = needed * parser.weight
                 first = cost.argmin(1)
                 score = 1 / np.exp(np.maximum(cost.min(1)[:, None] - cost, -50)).sum(1)
-                length = sizes / needed[np.arange(n), first]
+                count = needed[np.arange(n), first].astype(np.int64)
+                length = sizes / count
                 known = np.array([(parser.codes[np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32)] > 0).any() for t in texts])
                 best = [parser.languages[k] if ok else UNKNOWN for k, ok in zip(first, known)]
                 score, length = score * known, length * known
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(best), pa.array(score), pa.array(length)], ["doc_id", "lang_pred", "score", "phrase_length"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(best), pa.array(score), pa.array(length), pa.array(count)], ["doc_id", "lang_pred", "score", "phrase_length", "n_phrases"])
 
-    return documents.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double, phrase_length double")
+    return documents.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double, phrase_length double, n_phrases long")

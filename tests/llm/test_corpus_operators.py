@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from hearthgrid.llm import (
     decontamination, language, language_model, line_quality, near_duplicates, packing, pseudonyms, repeated_passages, rules, token_ledger,
 )
@@ -115,6 +116,20 @@ def test_languages_are_told_apart(documents, texts):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_unlearned_languages_go_and_short_texts_stay(spark):
+    def text(seed: int, stems: str, n: int = 120) -> str:
+        """Words of one made-up language; its syllables are its own, its letters aren't."""
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices(stems.split(), k=draw.randint(1, 3))) for _ in range(n))
+
+    first, second, third = "tarn osil emra hund ilos", "solta ranim hedu lorn misa", "nuras delt imoh sarul onti"
+    rows = [(k, text(k, (first, second)[k % 2]), "ab"[k % 2]) for k in range(60)]
+    rows += [(100 + k, text(100 + k, third), None) for k in range(10)] + [(200 + k, text(200 + k, (first, second)[k % 2], 3), None) for k in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept.keys() == {*range(60), *range(200, 210)}
+
+
 def test_line_field_learns_from_labels(spark):
     rows = [(k, "\n".join(("### $$$ " * 5 if k % 3 == 0 else "") + prose(10 * k + j, 12) for j in range(4)), k) for k in range(120)]
     frame = spark.createDataFrame([*rows, (500, None, 1), (501, "", 1)], "doc_id long, text string, quality long")
