@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import decontamination, language, language_model, line_quality, near_duplicates, packing, pseudonyms, repeated_passages, rules, token_ledger
+from hearthgrid.llm import decontamination, filter_audit, language, language_model, line_quality, near_duplicates, packing, pseudonyms, repeated_passages, rules, token_ledger
 from hearthgrid.session import work_path
 
 
@@ -102,3 +102,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, in all their orders."""
+    return filter_audit.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
