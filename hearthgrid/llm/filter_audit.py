@@ -107,13 +107,17 @@ def range_key(text: bytes) -> bytes:
 
 
 def range_bounds(documents: DataFrame) -> list[bytes]:
-    """Where ranges of texts begin: the shortest prefixes that part sampled texts. Copies of a text count once."""
+    """Where ranges of texts begin: the shortest prefixes that part sampled texts. Copies of a text count once.
+
+    There are several ranges for each shuffle partition, so that these get about equal shares.
+    """
     text = F.coalesce("text", F.lit(""))
     n, size = documents.select(F.count("*"), F.sum(F.octet_length(text))).first()
-    ranges = min(MOST_RANGES, (size or 0) // TRIE_BYTES + 1)
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(MOST_RANGES, max(4 * partitions, (size or 0) // TRIE_BYTES))
     key = F.concat(F.substring(F.encode(text, "UTF-8"), 1, HEAD), F.unhex(F.md5(text)))
     drawn = F.pmod(F.xxhash64(text), F.lit(max(1, n // (SAMPLES * ranges)))) == 0
-    keys = sorted(bytes(r.key) for r in documents.where(drawn).select(key.alias("key")).distinct().collect()) if ranges > 1 else []
+    keys = sorted(bytes(r.key) for r in documents.where(drawn).select(key.alias("key")).distinct().collect())
     picked = sorted({k * len(keys) // ranges for k in range(1, ranges)} - {0})
     return [keys[k][: common_length(keys[k], keys[k - 1]) + 1] for k in picked]
 
