@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hearthgrid.operators import features as ops
 from hearthgrid.operators.spatial import radius_join as radius_pairs
-from hearthgrid.plans.common import locations, raw, store, usable_pois
+from hearthgrid.operators.uplift import planned_poi_uplift
+from hearthgrid.plans.common import labels, locations, raw, store, usable_pois
 
 SNAPSHOT_KEY = ops.KEY
 
@@ -81,6 +82,13 @@ def future_access_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.future_access_scores(_positions(spark, data_dir), usable_pois(spark, data_dir, "planned"))
 
 
+def planned_rail_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised returns by distance to planned rail, beside those of the same city, year and horizon."""
+    return planned_poi_uplift(
+        labels(spark, data_dir), raw(spark, data_dir, "dwellings"), _positions(spark, data_dir), usable_pois(spark, data_dir, "planned")
+    )
+
+
 def feature_rows(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from hearthgrid.operators import deeds as deed_ops
 from hearthgrid.operators import prices, stats
-from hearthgrid.plans.common import current_deeds, labels, raw, store, yearly
+from hearthgrid.operators.deeds import dwelling_ids
+from hearthgrid.plans.common import check_unique, labels, raw, store, yearly
+from hearthgrid.schemas import PRICE_LABELS
+from hearthgrid.session import work_path
+from hearthgrid.sources.buckets import BucketedTable
 
 LABEL_KEY = ["property_id", "snapshot_year", "horizon_years"]
 
@@ -68,15 +72,13 @@ def evaluate_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.mean_baseline_errors(labels(spark, data_dir))
 
 
-def refresh_labels(
-    stored: DataFrame, deeds_all: DataFrame, arrived: DataFrame, dwellings: DataFrame
-) -> DataFrame:
-    """Labels after new deed rows arrive, recomputing only the touched properties.
+def refresh_labels(table: BucketedTable, deeds_all: DataFrame, arrived: DataFrame, dwellings: DataFrame) -> None:
+    """Bring stored labels up to date after new deed rows arrive, for the touched properties only.
 
     A property is touched when an arrived row names it, or when an arrived
     row corrects a transaction that earlier named it. Their labels are
     rebuilt from every version of every transaction that ever named them;
-    all other labels are kept as stored.
+    all other labels stay as stored, most of them in their files.
     """
     arrived_tx = arrived.select("transaction_id").distinct()
     touched = (
@@ -88,30 +90,19 @@ def refresh_labels(
     tx_of_touched = deeds_all.join(touched, "property_id", "left_semi").select("transaction_id").distinct()
     rows = deeds_all.join(tx_of_touched, "transaction_id", "left_semi")
     current = deed_ops.current_deeds(rows).join(touched, "property_id", "left_semi")
-    fresh = prices.price_labels(prices.yearly_prices(current, dwellings))
-    kept = stored.join(touched, "property_id", "left_anti")
-    return kept.unionByName(fresh.select(*stored.columns))
+    table.change(touched, prices.price_labels(prices.yearly_prices(current, dwellings)))
 
 
 def refresh_labels_late_deeds(
     spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01 00:00:00"
 ) -> DataFrame:
-    """Store labels from deeds recorded before ``cutoff``, then refresh them with the rest."""
+    """Store labels from deeds recorded before ``cutoff``, then refresh them in place with the rest."""
     deeds = raw(spark, data_dir, "deeds")
     dwellings = raw(spark, data_dir, "dwellings")
     at = F.to_timestamp(F.lit(cutoff))
-    early = deeds.where(F.col("recorded_at") < at)
-    arrived = deeds.where(F.col("recorded_at") >= at)
-    first = store(
-        prices.price_labels(prices.yearly_prices(deed_ops.current_deeds(early), dwellings)),
-        "price_labels_initial",
-        key=LABEL_KEY,
-        partition_by=["snapshot_year"],
-    )
-    refreshed = refresh_labels(first, deeds, arrived, dwellings)
-    return store(refreshed, "price_labels_refreshed", key=LABEL_KEY, partition_by=["snapshot_year"])
-
-
-def labels_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label rows of build_price_labels, without storing them."""
-    return labels(spark, data_dir)
+    early = prices.price_labels(prices.yearly_prices(deed_ops.current_deeds(deeds.where(F.col("recorded_at") < at)), dwellings))
+    table = BucketedTable(spark, work_path(spark, "price_labels_by_property"), PRICE_LABELS, "property_id")
+    table.change(dwelling_ids(dwellings), early)
+    refresh_labels(table, deeds, deeds.where(F.col("recorded_at") >= at), dwellings)
+    check_unique(table.rows(), LABEL_KEY)
+    return table.rows()

@@ -347,6 +347,25 @@ FROM loc l CROSS JOIN (VALUES (5), (7), (10)) h(h) JOIN plan_poi p
   ON p.planned_year > 2015 AND p.planned_year <= 2015 + h.h
 WHERE l.lon IS NOT NULL AND p.category IS NOT NULL AND dist_m <= 10000"""
 
+PLANNED_RAIL_UPLIFT_SQL = f"""WITH {_LABELS}, {_DWELLINGS}, {_POIS},
+lbl AS (
+  SELECT l.*, o.city, p.lon, p.lat FROM labels l JOIN loc p USING (property_id) JOIN own o USING (property_id) WHERE p.lon IS NOT NULL
+),
+near AS (
+  SELECT l.property_id, l.snapshot_year, l.horizon_years, c.category, min({_hav('l.lon', 'l.lat', 'p.lon', 'p.lat')}) AS d
+  FROM lbl l CROSS JOIN (VALUES ('train_station'), ('light_rail')) c(category)
+  LEFT JOIN plan_poi p ON p.category = c.category AND p.planned_year > l.snapshot_year AND p.planned_year <= l.snapshot_year + l.horizon_years
+  GROUP BY ALL
+),
+banded AS (
+  SELECT l.*, n.category,
+         CAST(CASE WHEN d <= 1000 THEN 1000 WHEN d <= 3000 THEN 3000 WHEN d <= 5000 THEN 5000 WHEN d <= 10000 THEN 10000 END AS INTEGER) AS within_m,
+         avg(l.log_return) OVER (PARTITION BY n.category, l.city, l.snapshot_year, l.horizon_years) AS peer
+  FROM lbl l JOIN near n USING (property_id, snapshot_year, horizon_years)
+)
+SELECT category, horizon_years, within_m, count(*) AS n_labels, avg(log_return) AS mean_log_return, avg(peer) AS mean_peer_return
+FROM banded GROUP BY category, horizon_years, within_m"""
+
 SERVE_MAP_REQUESTS_SQL = f"""WITH {_LABELS}, {_DWELLINGS},
 pts AS (SELECT l.*, p.own_lon AS lon, p.own_lat AS lat FROM labels l JOIN pos p USING (property_id)
         WHERE p.own_lon IS NOT NULL AND l.snapshot_year = 2010),
@@ -425,5 +444,8 @@ def reference_queries() -> dict[str, str]:
         "future_access_scores": future_scores_sql(FUTURE_SCORES),
         "future_poi_min_dist": future_min_dist_sql(FUTURE_MIN_DIST),
         "eligible_future_pois": ELIGIBLE_FUTURE_POIS_SQL,
+        "planned_rail_uplift": PLANNED_RAIL_UPLIFT_SQL,
+        "refresh_labels_late_deeds": BUILD_PRICE_LABELS_SQL,
         "serve_map_requests": SERVE_MAP_REQUESTS_SQL,
+        "stream_price_labels": BUILD_PRICE_LABELS_SQL,
     }

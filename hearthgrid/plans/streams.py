@@ -17,21 +17,25 @@ from hearthgrid.streaming import deeds, layers, requests
 def stream_deeds_upsert(spark: SparkSession, data_dir: str, pattern: str = "deeds.parquet") -> DataFrame:
     """Upsert the deed feed, read as a stream, into one sales table by transaction_id."""
     root = work_path(spark, "stream_deeds_upsert")
-    deeds.run_deeds_upsert(deeds.deed_stream(spark, data_dir, pattern), f"{root}/sales", f"{root}/_checkpoint")
-    return deeds.read_sales(spark, f"{root}/sales")
+    sales = deeds.sales_table(spark, f"{root}/sales")
+    deeds.run_deeds_upsert(deeds.deed_stream(spark, data_dir, pattern), sales, f"{root}/_checkpoint")
+    return sales.rows()
 
 
 def stream_yearly_prices(spark: SparkSession, data_dir: str, pattern: str = "deeds.parquet") -> DataFrame:
     """Yearly prices maintained from the deed stream, corrections and late rows included."""
     root = work_path(spark, "stream_yearly_prices")
-    deeds.run_yearly_prices(
-        deeds.deed_stream(spark, data_dir, pattern),
-        raw(spark, data_dir, "dwellings"),
-        f"{root}/sales",
-        f"{root}/yearly",
-        f"{root}/_checkpoint",
-    )
-    return deeds.read_yearly(spark, f"{root}/yearly")
+    table = deeds.yearly_price_table(spark, root, raw(spark, data_dir, "dwellings"))
+    table.run(deeds.deed_stream(spark, data_dir, pattern), f"{root}/_checkpoint")
+    return table.rows()
+
+
+def stream_price_labels(spark: SparkSession, data_dir: str, pattern: str = "deeds.parquet") -> DataFrame:
+    """Price-return labels maintained from the deed stream: late and corrected deeds add, change or remove them."""
+    root = work_path(spark, "stream_price_labels")
+    table = deeds.price_label_table(spark, root, raw(spark, data_dir, "dwellings"))
+    table.run(deeds.deed_stream(spark, data_dir, pattern), f"{root}/_checkpoint")
+    return table.rows()
 
 
 def stream_layer_import(spark: SparkSession, data_dir: str, pattern: str = "layer_files.parquet") -> DataFrame:

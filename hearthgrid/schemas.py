@@ -93,6 +93,16 @@ RAW_TABLES: dict[str, T.StructType] = {
     "map_requests": MAP_REQUESTS,
 }
 
+YEARLY_PRICES = T.StructType(
+    [
+        T.StructField("property_id", T.LongType()),
+        T.StructField("sale_year", T.IntegerType()),
+        T.StructField("price", T.LongType()),
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("transaction_id", T.LongType()),
+    ]
+)
+
 PRICE_LABELS = T.StructType(
     [
         T.StructField("property_id", T.LongType()),

@@ -1,16 +1,21 @@
-"""Streaming upsert of the deed feed and streaming yearly prices."""
+"""Tables kept current from the deed feed: sales, yearly prices and price labels.
+
+All are stored in buckets of their key, so a batch reads and rewrites only the
+buckets of the transactions and properties it bears on.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthgrid.operators import deeds as deed_ops
 from hearthgrid.operators import prices
-from hearthgrid.schemas import DEEDS
-from hearthgrid.streaming.generations import latest_per_key, read_generations, write_generation
-
-YEARLY_COLUMNS = ["property_id", "sale_year", "price", "sale_date", "transaction_id"]
+from hearthgrid.schemas import DEEDS, PRICE_LABELS, YEARLY_PRICES
+from hearthgrid.sources.buckets import BucketedTable
 
 
 def deed_stream(spark: SparkSession, source_dir: str, pattern: str = "deeds*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -21,83 +26,80 @@ def deed_stream(spark: SparkSession, source_dir: str, pattern: str = "deeds*.par
     return reader.parquet(source_dir)
 
 
-def read_sales(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted sales table: one row per transaction_id, its latest version."""
-    gens = read_generations(spark, table_dir, DEEDS)
-    return latest_per_key(gens, "transaction_id", "recorded_at", deed_ops.DEED_COLUMNS)
+def sales_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
+    """The sales table: one row per transaction_id, its latest version."""
+    return BucketedTable(spark, path, DEEDS, "transaction_id", buckets)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Add a batch's latest versions as a generation; reads keep the latest recorded_at."""
-    write_generation(deed_ops.current_deeds(batch).select(*deed_ops.DEED_COLUMNS), table_dir, batch_id)
+def newer_versions(batch: DataFrame, sales: BucketedTable) -> DataFrame:
+    """The batch's latest version of each transaction, if the table has none as late; with the property it named before."""
+    latest = deed_ops.current_deeds(batch)
+    stored = sales.rows(latest.select("transaction_id")).select(
+        "transaction_id", F.col("recorded_at").alias("_recorded"), F.col("property_id").alias("former_property_id")
+    )
+    later = F.col("_recorded").isNull() | (F.col("recorded_at") > F.col("_recorded"))
+    return latest.join(stored, "transaction_id", "left").where(later).drop("_recorded")
 
 
-def run_deeds_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    """Drain the stream into the sales table (available data, then stop)."""
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, table_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def _drain(stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint_dir: str) -> None:
+    """Apply each batch of what is available, then stop. The checkpoint records the progress."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        apply(batch)
+
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def run_deeds_upsert(stream: DataFrame, sales: BucketedTable, checkpoint_dir: str) -> None:
+    """Upsert the stream into the sales table. A batch that is given again changes nothing."""
 
+    def upsert(batch: DataFrame) -> None:
+        new = newer_versions(batch, sales).persist()
+        sales.change(new.select("transaction_id"), new)
+        new.unpersist()
 
-def yearly_batch(batch: DataFrame, batch_id: int, sales_dir: str, yearly_dir: str, dwellings: DataFrame) -> None:
-    """Upsert the batch, then recompute yearly prices of every property it touches.
+    _drain(stream, upsert, checkpoint_dir)
 
-    A property is touched by a batch row naming it or by an earlier version
-    of a batch transaction naming it. Its complete set of yearly rows is
-    written as this generation, with a marker row (sale_year NULL) so a
-    property whose sales all became invalid loses its old rows.
+
+class PropertyTable:
+    """A table derived from each property's sales, kept current while deeds arrive.
+
+    ``derive`` maps current deeds to the table's rows, each property for itself.
+    Beside it lie the sales by transaction, which tell what a correction replaces,
+    and the same sales by property, from which touched properties are derived anew.
     """
-    spark = batch.sparkSession
-    upsert_batch(batch, batch_id, sales_dir)
-    sales = read_sales(spark, sales_dir)
-    tx = batch.select("transaction_id").distinct()
-    all_versions = read_generations(spark, sales_dir, DEEDS)
-    touched = (
-        all_versions.join(tx, "transaction_id", "left_semi")
-        .select("property_id")
-        .unionByName(batch.select("property_id"))
-        .where(F.col("property_id").isNotNull())
-        .distinct()
-    )
-    current = sales.join(touched, "property_id", "left_semi")
-    fresh = prices.yearly_prices(current, dwellings).select(*YEARLY_COLUMNS)
-    markers = touched.select(
-        "property_id",
-        F.lit(None).cast("int").alias("sale_year"),
-        F.lit(None).cast("long").alias("price"),
-        F.lit(None).cast("date").alias("sale_date"),
-        F.lit(None).cast("long").alias("transaction_id"),
-    )
-    write_generation(fresh.unionByName(markers), yearly_dir, batch_id)
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, derive: Callable[[DataFrame], DataFrame], buckets: int = 64):
+        self.sales = sales_table(spark, f"{path}/sales", buckets)
+        self.by_property = BucketedTable(spark, f"{path}/sales_by_property", DEEDS, "property_id", buckets)
+        self.derived = BucketedTable(spark, f"{path}/derived", schema, "property_id", buckets)
+        self.derive = derive
 
-def read_yearly(spark: SparkSession, yearly_dir: str) -> DataFrame:
-    """Yearly prices: for each property, the rows of the latest generation that touched it."""
-    from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
+    def upsert(self, batch: DataFrame) -> None:
+        """Apply a batch. The sales by transaction come last: until then, a repeated batch does all its work again."""
+        new = newer_versions(batch, self.sales).persist()
+        named = new.where("property_id is not null")
+        former = new.select(F.col("former_property_id").alias("property_id"), "transaction_id").where("property_id is not null")
+        replaced = named.select("property_id", "transaction_id").union(former).distinct()
+        self.by_property.change(replaced, named)
+        touched = replaced.select("property_id").distinct()
+        self.derived.change(touched, self.derive(self.by_property.rows(touched)))
+        self.sales.change(new.select("transaction_id"), new)
+        new.unpersist()
 
-    schema = StructType(
-        [
-            StructField("property_id", LongType()),
-            StructField("sale_year", IntegerType()),
-            StructField("price", LongType()),
-            StructField("sale_date", DateType()),
-            StructField("transaction_id", LongType()),
-        ]
-    )
-    gens = read_generations(spark, yearly_dir, schema)
-    last = gens.groupBy("property_id").agg(F.max("gen").alias("gen"))
-    return gens.join(last, ["property_id", "gen"], "inner").where(F.col("sale_year").isNotNull()).select(*YEARLY_COLUMNS)
+    def run(self, stream: DataFrame, checkpoint_dir: str) -> None:
+        _drain(stream, self.upsert, checkpoint_dir)
 
+    def rows(self) -> DataFrame:
+        return self.derived.rows()
 
-def run_yearly_prices(stream: DataFrame, dwellings: DataFrame, sales_dir: str, yearly_dir: str, checkpoint_dir: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: yearly_batch(df, bid, sales_dir, yearly_dir, dwellings))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+def yearly_price_table(spark: SparkSession, path: str, dwellings: DataFrame, buckets: int = 64) -> PropertyTable:
+    """Each property's price in each year."""
+    return PropertyTable(spark, path, YEARLY_PRICES, lambda sales: prices.yearly_prices(sales, dwellings), buckets)
+
+
+def price_label_table(spark: SparkSession, path: str, dwellings: DataFrame, buckets: int = 64) -> PropertyTable:
+    """The price-return labels. A late or corrected deed adds, changes or removes those of its property."""
+    return PropertyTable(spark, path, PRICE_LABELS, lambda sales: prices.price_labels(prices.yearly_prices(sales, dwellings)), buckets)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -23,11 +22,3 @@ def read_generations(spark: SparkSession, root: str, schema: StructType) -> Data
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
             return spark.createDataFrame([], full)
         raise
-
-
-def latest_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` (ties must be identical)."""
-    return df.groupBy(key).agg(
-        *[F.max_by(c, order).alias(c) for c in columns if c not in (key, order)],
-        F.max(order).alias(order),
-    ).select(*columns)
