@@ -160,40 +160,19 @@ def current_poi_counts(positions: DataFrame, current_pois: DataFrame) -> DataFra
     )
 
 
-def categories_present(pois: DataFrame, wanted: Sequence[str] | None = None) -> list[str]:
-    """Distinct non-NULL categories of a POI table (a short list, bounded by the kinds table)."""
-    df = pois.where(F.col("category").isNotNull())
-    if wanted is not None:
-        df = df.where(F.col("category").isin(list(wanted)))
-    return sorted(r[0] for r in df.select("category").distinct().collect())
-
-
 def nearest_by_category(
-    positions: DataFrame,
-    current_pois: DataFrame,
-    categories: Sequence[str] | None = None,
-    radii: Sequence[float] = (1000.0, 3000.0, 9000.0, 27000.0, 81000.0, 243000.0),
-    materialize=lambda df: df,
+    positions: DataFrame, current_pois: DataFrame, categories: Sequence[str] | None = None, materialize=lambda df: df
 ) -> DataFrame:
     """Nearest current POI of each category for every positioned dwelling, at any distance."""
     pois = current_pois.where(F.col("category").isNotNull())
     if categories is not None:
         pois = pois.where(F.col("category").isin(list(categories)))
-    present = categories_present(pois)
-    return nearest(
-        positions.select("property_id", "lon", "lat"),
-        pois.select("poi_id", "category", "lon", "lat"),
-        ["category"],
-        [(c,) for c in present],
-        radii,
-        materialize=materialize,
-    )
+    return nearest(positions, pois, ["category"], materialize=materialize)
 
 
 def current_poi_min_dist(positions: DataFrame, current_pois: DataFrame, materialize=lambda df: df) -> DataFrame:
     """The 5 uncapped nearest-distance features per positioned dwelling."""
-    cats = [c for _, c in CURRENT_MIN_DIST]
-    best = nearest_by_category(positions, current_pois, cats, (2000.0, 6000.0, 18000.0, 54000.0, 162000.0), materialize)
+    best = nearest_by_category(positions, current_pois, [c for _, c in CURRENT_MIN_DIST], materialize)
     wide = best.groupBy("property_id").agg(
         *[F.min(F.when(F.col("category") == c, F.col("dist_m"))).alias(col) for col, c in CURRENT_MIN_DIST]
     )
@@ -228,8 +207,11 @@ def eligible_window(years: Sequence[int], horizons: Sequence[int]) -> tuple[int,
     return min(years), max(years) + max(horizons)
 
 
-def _spread_to_slots(df: DataFrame, years, horizons) -> DataFrame:
-    """Copy rows keyed by planned_year to every slot they are eligible for."""
+def _spread_to_slots(df: DataFrame, years, horizons, keys: DataFrame | None = None) -> DataFrame:
+    """Copy rows keyed by planned_year to every slot they are eligible for; with ``keys``, only to those of their dwelling."""
+    if keys is not None:
+        due = (F.col("snapshot_year") < F.col("planned_year")) & (F.col("planned_year") <= F.col("snapshot_year") + F.col("horizon_years"))
+        return df.join(keys, "property_id").where(due)
     eligible = F.filter(
         slots(years, horizons),
         lambda s: (s["snapshot_year"] < F.col("planned_year"))
@@ -260,7 +242,7 @@ def _positioned_spine(positions: DataFrame, years, horizons) -> DataFrame:
     )
 
 
-def future_sums(pairs: DataFrame, years=SNAPSHOT_YEARS, horizons=HORIZONS, decay_m: float = DECAY_M) -> DataFrame:
+def future_sums(pairs: DataFrame, years=SNAPSHOT_YEARS, horizons=HORIZONS, decay_m: float = DECAY_M, keys=None) -> DataFrame:
     """Future counts and scores per (property_id, snapshot_year, horizon_years) with any pair."""
     per_year = pairs.groupBy("property_id", "planned_year").agg(
         *[F.count_if((F.col("category") == c) & (F.col("dist_m") <= r)).alias(col) for col, c, r in FUTURE_COUNTS],
@@ -269,7 +251,7 @@ def future_sums(pairs: DataFrame, years=SNAPSHOT_YEARS, horizons=HORIZONS, decay
             for col, c, r in FUTURE_SCORES
         ],
     )
-    spread = _spread_to_slots(per_year, years, horizons)
+    spread = _spread_to_slots(per_year, years, horizons, keys)
     cols = [c for c, *_ in FUTURE_COUNTS] + [c for c, *_ in FUTURE_SCORES]
     return spread.groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in cols])
 
@@ -294,61 +276,37 @@ def future_access_scores(positions, planned_pois, years=SNAPSHOT_YEARS, horizons
     )
 
 
-def _future_min_wide(positions, planned_pois, years, horizons, pairs, radii, materialize=lambda df: df) -> DataFrame:
+def _future_min_wide(positions, planned_pois, years, horizons, materialize=lambda df: df, keys=None) -> DataFrame:
     """Nearest eligible distances per slot that has any eligible POI of the three categories."""
-    cats = [c for _, c in FUTURE_MIN_DIST]
-    pois = window_planned_pois(planned_pois, years, horizons).where(F.col("category").isin(cats))
-    groups = [
-        (r[0], r[1])
-        for r in pois.select("category", "planned_year").distinct().orderBy("category", "planned_year").collect()
-    ]
-    best = nearest(
-        positions.select("property_id", "lon", "lat"),
-        pois.select("poi_id", "category", "planned_year", "lon", "lat"),
-        ["category", "planned_year"],
-        groups,
-        radii,
-        first_pairs=pairs.where(F.col("category").isin(cats)),
-        materialize=materialize,
-    )
-    spread = _spread_to_slots(best, years, horizons)
+    pois = window_planned_pois(planned_pois, years, horizons).where(F.col("category").isin([c for _, c in FUTURE_MIN_DIST]))
+    best = nearest(positions, pois, ["category", "planned_year"], materialize=materialize)
+    spread = _spread_to_slots(best, years, horizons, keys)
     return spread.groupBy(*KEY).agg(
         *[F.min(F.when(F.col("category") == c, F.col("dist_m"))).alias(col) for col, c in FUTURE_MIN_DIST]
     )
 
 
-def future_poi_min_dist(
-    positions,
-    planned_pois,
-    years=SNAPSHOT_YEARS,
-    horizons=HORIZONS,
-    pairs=None,
-    radii: Sequence[float] = (30000.0, 90000.0, 270000.0),
-    materialize=lambda df: df,
-) -> DataFrame:
+def future_poi_min_dist(positions, planned_pois, years=SNAPSHOT_YEARS, horizons=HORIZONS, materialize=lambda df: df) -> DataFrame:
     """Nearest eligible planned train station, light-rail stop and road per slot, uncapped.
 
     The nearest POI is found per (dwelling, category, planned_year) - a unit
-    that does not depend on the slot - starting from the pairs of the count
-    join and widening only for units with nothing inside that radius. The
-    slot value is the minimum over its eligible years; NULL when none.
+    that does not depend on the slot. The slot value is the minimum over its
+    eligible years; NULL when none.
     """
-    pairs = pairs if pairs is not None else future_pairs(positions, planned_pois, years, horizons)
-    wide = _future_min_wide(positions, planned_pois, years, horizons, pairs, radii, materialize)
+    wide = _future_min_wide(positions, planned_pois, years, horizons, materialize)
     return _positioned_spine(positions, years, horizons).join(wide, KEY, "left").select(
         *KEY, *[col for col, _ in FUTURE_MIN_DIST]
     )
 
 
-def future_features(positions, planned_pois, years=SNAPSHOT_YEARS, horizons=HORIZONS, materialize=lambda df: df) -> DataFrame:
+def future_features(positions, planned_pois, years=SNAPSHOT_YEARS, horizons=HORIZONS, materialize=lambda df: df, keys=None) -> DataFrame:
     """All 17 future columns per (property_id, snapshot_year, horizon_years) that has any.
 
     Counts and scores are NULL where no pair exists (callers fill 0 for
     positioned dwellings); minimum distances are NULL where nothing is eligible.
     """
-    pairs = materialize(future_pairs(positions, planned_pois, years, horizons))
-    sums = future_sums(pairs, years, horizons)
-    mins = _future_min_wide(positions, planned_pois, years, horizons, pairs, (30000.0, 90000.0, 270000.0), materialize)
+    sums = future_sums(future_pairs(positions, planned_pois, years, horizons), years, horizons, keys=keys)
+    mins = _future_min_wide(positions, planned_pois, years, horizons, materialize, keys)
     return sums.join(mins, KEY, "full")
 
 
@@ -361,9 +319,13 @@ def feature_snapshot(
     years: Sequence[int] = SNAPSHOT_YEARS,
     horizons: Sequence[int] = HORIZONS,
     materialize: Callable[[DataFrame], DataFrame] = lambda df: df,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """The 51-column snapshot: one row per distinct dwelling, snapshot year and horizon.
 
+    With ``keys`` (distinct property_id, snapshot_year and horizon_years, the years
+    within ``years``), only those rows are built, from their dwellings only.
+
     Per-dwelling parts (static attributes, distance method, the 25 current
     columns) are joined at one row per dwelling and only then spread to the
     slots; the future columns join on the full key. A dwelling without a
@@ -371,6 +333,10 @@ def feature_snapshot(
     columns NULL. ``materialize`` is applied to the inputs and to each
     feature block (a job passes a checkpoint to cut lineage between them).
     """
+    if keys is not None:
+        keys = materialize(keys.select(*KEY))
+        wanted = keys.select("property_id").distinct()
+        dwellings, locations = (df.join(wanted, "property_id", "left_semi") for df in (dwellings, locations))
     locations = materialize(locations)
     current_pois = materialize(current_pois)
     planned_pois = materialize(planned_pois)
@@ -379,15 +345,18 @@ def feature_snapshot(
     method = locations.select("property_id", "distance_method")
     counts = materialize(current_poi_counts(positions, current_pois))
     mins = materialize(current_poi_min_dist(positions, current_pois, materialize))
-    future = materialize(future_features(positions, planned_pois, years, horizons, materialize))
+    future = materialize(future_features(positions, planned_pois, years, horizons, materialize, keys))
     per = (
         static.join(method, "property_id", "left")
         .join(counts, "property_id", "left")
         .join(mins, "property_id", "left")
     )
-    spine = per.select("*", F.explode(slots(years, horizons)).alias("_s")).select(
-        "*", F.col("_s.snapshot_year").alias("snapshot_year"), F.col("_s.horizon_years").alias("horizon_years")
-    ).drop("_s")
+    if keys is not None:
+        spine = per.join(keys, "property_id")
+    else:
+        spine = per.select("*", F.explode(slots(years, horizons)).alias("_s")).select(
+            "*", F.col("_s.snapshot_year").alias("snapshot_year"), F.col("_s.horizon_years").alias("horizon_years")
+        ).drop("_s")
     full = spine.join(future, KEY, "left")
     located = F.col("distance_method").isNotNull()
 

@@ -30,7 +30,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.geo import EARTH_RADIUS_M, haversine_m
@@ -136,71 +137,108 @@ def _best(pairs: DataFrame, key: str, groups: Sequence[str], id_col: str) -> Dat
     )
 
 
+class CellTree:
+    """Square cells in degrees, each split into 16 at the next level; level 0 has 128 cells on the whole globe.
+
+    Every cell has a centre and a radius that no point of it exceeds, so distances
+    between cells bound those between their points. That holds everywhere,
+    so cells needn't meet across the antimeridian or at the poles.
+    """
+
+    TOP_DEG = 22.5
+    MOST_LEVELS = 10
+
+    def size(self, level: int) -> float:
+        return self.TOP_DEG / 4**level
+
+    def cell(self, lon: Column, lat: Column, level: int) -> Column:
+        """Row and column of the point's cell as one number."""
+        size = self.size(level)
+        return F.floor((lat + 90.0) / size) * (1 << 32) + F.floor((lon + 180.0) / size)
+
+    def ancestor(self, cell: Column, levels: int) -> Column:
+        """The cell that holds ``cell`` so many levels higher."""
+        return F.shiftright(cell, 32 + 2 * levels) * (1 << 32) + F.shiftright(cell.bitwiseAND(F.lit((1 << 32) - 1)), 2 * levels)
+
+    def centre(self, cell: Column, level: int) -> tuple[Column, Column]:
+        size = self.size(level)
+        lat = F.least((F.shiftright(cell, 32) + 0.5) * size - 90.0, F.lit(90.0))
+        return (cell.bitwiseAND(F.lit((1 << 32) - 1)) + 0.5) * size - 180.0, lat
+
+    def radius_m(self, cell: Column, level: int) -> Column:
+        """The straight line in degrees from centre to corner, at the cell's widest latitude; at least as long as the arc."""
+        half = self.size(level) / 2
+        nearest_equator = F.greatest(F.abs(self.centre(cell, level)[1]) - half, F.lit(0.0))
+        return math.radians(half) * EARTH_RADIUS_M * F.sqrt(1 + F.pow(F.cos(F.radians(nearest_equator)), 2)) * (1 + 1e-9) + 0.001
+
+    def levels(self, points: DataFrame, groups: Sequence[str], per_cell: int, at_once: int = 500) -> tuple[int, int]:
+        """Between which levels to search points, from one count of occupied cells.
+
+        The last one is the first at which a cell holds ``per_cell`` points of a group
+        or fewer on average; the first one the last with ``at_once`` cells or fewer.
+        """
+        numbers = range(self.MOST_LEVELS + 1)
+        cells = {k: self.cell(F.col("lon"), F.col("lat"), k) for k in numbers}
+        grouped = [F.approx_count_distinct(F.struct(*groups, cells[k])) for k in numbers]
+        n, *counts = points.select(F.count("*"), *grouped, *[F.approx_count_distinct(c) for c in cells.values()]).first()
+        last = next((k for k in numbers if n <= per_cell * counts[k]), self.MOST_LEVELS)
+        first = max((k for k in numbers if counts[len(numbers) + k] <= at_once), default=0)
+        return min(first, last), last
+
+
+def _can_win(pairs: DataFrame, cell: str, groups: Sequence[str], distance: Column, slack: Column) -> DataFrame:
+    """The pairs of each cell and group that may hold the nearest point: their least distance is within the best of the greatest."""
+    bounded = pairs.withColumn("_low", distance - slack).withColumn("_high", distance + slack)
+    best = F.min("_high").over(Window.partitionBy(cell, *groups))
+    return bounded.withColumn("_best", best).where("_low <= _best").drop("_low", "_high", "_best")
+
+
 def nearest(
     left: DataFrame,
     right: DataFrame,
     groups: Sequence[str],
-    group_values: Sequence[tuple],
-    radii: Sequence[float] = (1000.0, 3000.0, 9000.0, 27000.0, 81000.0, 243000.0),
     left_key: str = "property_id",
     id_col: str = "poi_id",
-    first_pairs: DataFrame | None = None,
+    per_cell: int = 16,
     materialize=lambda df: df,
 ) -> DataFrame:
     """Nearest right row of each group for every left row, at any distance.
 
     ``left``: ``left_key``, lon, lat. ``right``: ``id_col``, lon, lat and the
-    ``groups`` columns; ``group_values`` lists the group values that occur in
-    ``right`` (a short list: categories, or categories by planned year).
-
-    Round 1 pairs every left row with the right rows within ``radii[0]`` (or
-    uses ``first_pairs``, pairs already found by complete searches of their
-    own radii). A (left, group) with a match is final, since anything outside
-    the searched radius is farther. Only the unresolved (left, group) units go
-    on to the next, wider radius, joined on cell and group; units still open
-    after the last radius are joined to every right row of their group, which
-    is the exact answer for the rest. Each round is an equi-join; the final
-    one only ever sees the few remote units. Ties go to the lowest id.
-    The radius grows about threefold per round, so a unit that found
-    nothing within r meets only the few POIs of the next ring rather than a
-    whole wide disc. ``materialize`` is applied to the open units of each
-    round (a job passes a checkpoint, so the plan stays linear in the number
-    of rounds instead of re-planning every predecessor).
+    ``groups`` columns. Ties go to the lowest id; a group without rows has none.
+
+    The search goes down a tree of cells on both sides at once, from the last level
+    with few occupied cells in all. At every level, a
+    cell with left rows keeps, for each group, only the cells that can hold the
+    nearest row for one of its points; the others' children are never looked at.
+    In the end each occupied cell has the few right rows that can win, and
+    left rows are compared with those of their cell only. ``per_cell`` is the mean
+    number of right rows at which cells are small enough. ``materialize`` is
+    applied to the occupied cells of both sides and to the rows that can win.
     """
-    if not group_values:
-        schema_cols = [left_key, *groups, id_col, "dist_m"]
-        return left.sparkSession.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(schema_cols, _types(left, right, left_key, groups, id_col))
-        ))
-    rpay = right.select(id_col, "lon", "lat", *groups)
-    if first_pairs is None:
-        first_pairs = radius_join(left.select(left_key, "lon", "lat"), rpay, radii[0], left_key)
-        wider = list(radii[1:])
-    else:
-        wider = list(radii)
-    resolved = [_best(first_pairs.select(left_key, *groups, id_col, "dist_m"), left_key, groups, id_col)]
-
-    unit_structs = [F.struct(*[F.lit(v).alias(g) for g, v in zip(groups, vals)]) for vals in group_values]
-    units = left.select(left_key, "lon", "lat", F.explode(F.array(*unit_structs)).alias("_g")).select(
-        left_key, "lon", "lat", *[F.col(f"_g.{g}").alias(g) for g in groups]
-    )
-    open_units = materialize(units.join(resolved[0].select(left_key, *groups), [left_key, *groups], "left_anti"))
-    for r in wider:
-        found = _best(radius_join(open_units, rpay, r, left_key, extra_keys=groups), left_key, groups, id_col)
-        resolved.append(found)
-        open_units = materialize(open_units.join(found.select(left_key, *groups), [left_key, *groups], "left_anti"))
-    rest = open_units.withColumnRenamed("lon", "_llon").withColumnRenamed("lat", "_llat").join(
-        rpay.withColumnRenamed("lon", "_rlon").withColumnRenamed("lat", "_rlat"), list(groups), "inner"
-    )
-    rest = rest.withColumn("dist_m", haversine_m(F.col("_llon"), F.col("_llat"), F.col("_rlon"), F.col("_rlat")))
-    resolved.append(_best(rest, left_key, groups, id_col))
-    out = resolved[0]
-    for part in resolved[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _types(left: DataFrame, right: DataFrame, left_key: str, groups, id_col: str) -> list[str]:
-    ls = {f.name: f.dataType.simpleString() for f in left.schema.fields}
-    rs = {f.name: f.dataType.simpleString() for f in right.schema.fields}
-    return [ls[left_key], *[rs[g] for g in groups], rs[id_col], "double"]
+    tree = CellTree()
+    first, depth = tree.levels(right, groups, per_cell)
+    placed = left.select(left_key, "lon", "lat", tree.cell(F.col("lon"), F.col("lat"), depth).alias("_a"))
+    rows = right.select(id_col, *groups, F.col("lon").alias("_rlon"), F.col("lat").alias("_rlat"), tree.cell(F.col("lon"), F.col("lat"), depth).alias("_b"))
+    asking, holding = materialize(placed.select("_a").distinct()), materialize(rows.select("_b", *groups).distinct())
+
+    def at(level: int, cells: DataFrame, name: str) -> DataFrame:
+        return cells if level == depth else cells.withColumn(name, tree.ancestor(F.col(name), depth - level)).distinct()
+
+    def between(level: int) -> tuple[Column, Column]:
+        a, b = F.col("_a"), F.col("_b")
+        return haversine_m(*tree.centre(a, level), *tree.centre(b, level)), tree.radius_m(a, level) + tree.radius_m(b, level)
+
+    top = at(first, holding, "_b")
+    occupied = [r[0] for r in top.select("_b").distinct().collect()]  # few by the choice of the level
+    pairs = at(first, asking, "_a").select("_a", F.explode(F.lit(np.array(occupied, np.int64))).alias("_b")).join(top, "_b")
+    for level in range(first + 1, depth + 1):
+        pairs = _can_win(pairs, "_a", groups, *between(level - 1)).withColumnsRenamed({"_a": "_pa", "_b": "_pb"})
+        finer = at(level, asking, "_a").withColumn("_pa", tree.ancestor(F.col("_a"), 1))
+        held = at(level, holding, "_b").withColumn("_pb", tree.ancestor(F.col("_b"), 1))
+        pairs = pairs.join(finer, "_pa").join(held, ["_pb", *groups]).select("_a", "_b", *groups)
+    found = _can_win(pairs, "_a", groups, *between(depth)).join(rows, ["_b", *groups])
+    to_row = haversine_m(*tree.centre(F.col("_a"), depth), F.col("_rlon"), F.col("_rlat"))
+    candidates = materialize(_can_win(found, "_a", groups, to_row, tree.radius_m(F.col("_a"), depth)).drop("_b"))
+    compared = placed.join(candidates, "_a").withColumn("dist_m", haversine_m(F.col("lon"), F.col("lat"), F.col("_rlon"), F.col("_rlat")))
+    return _best(compared, left_key, groups, id_col)

@@ -95,8 +95,9 @@ def feature_rows(
     years=ops.SNAPSHOT_YEARS,
     horizons=ops.HORIZONS,
     updated_at: str = "2026-01-01 00:00:00",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """The 51-column feature rows for the given snapshot years, not stored."""
+    """The 51-column feature rows for the given snapshot years (or only for ``keys`` among them), not stored."""
     return ops.feature_snapshot(
         raw(spark, data_dir, "dwellings"),
         locations(spark, data_dir),
@@ -106,6 +107,7 @@ def feature_rows(
         years,
         horizons,
         materialize=_checkpoint,
+        keys=keys,
     )
 
 

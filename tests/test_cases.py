@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.geo import EARTH_RADIUS_M
 from hearthgrid.operators import deeds as deed_ops
 from hearthgrid.operators import features, heatmap, prices
-from hearthgrid.operators.spatial import radius_join
+from hearthgrid.operators.spatial import nearest, radius_join
 from hearthgrid.schemas import DEEDS, DWELLINGS
 from hearthgrid.sources import geojson
 
@@ -130,14 +130,12 @@ def test_cell_join_equals_brute_force_at_edges(spark, radius):
 
 
 def test_nearest_reaches_remote_points(spark):
-    from hearthgrid.operators.spatial import nearest
-
     left = spark.createDataFrame([(1, 179.99, -16.5), (2, 0.0, 89.98), (3, 34.78, 32.08)], "property_id long, lon double, lat double")
     right = spark.createDataFrame(
         [(10, "hospital", 34.79, 32.08), (11, "hospital", 23.0, 42.0), (12, "ferry_pier", -179.99, -16.5)],
         "poi_id long, category string, lon double, lat double",
     )
-    got = {(r.property_id, r.category): r.poi_id for r in nearest(left, right, ["category"], [("hospital",), ("ferry_pier",)]).collect()}
+    got = {(r.property_id, r.category): r.poi_id for r in nearest(left, right, ["category"]).collect()}
     assert got[(1, "ferry_pier")] == 12
     assert got[(3, "hospital")] == 10
     assert got[(2, "hospital")] in (10, 11)
@@ -166,3 +164,33 @@ def test_heat_grid_equals_kernel_by_hand(spark):
                     share = weight * intensity * math.exp(-4.5 * (d / radius) ** 2) / math.sqrt(2 * math.pi)
                     want[cx, cy] = want.get((cx, cy), 0) + share
     assert got == pytest.approx(want, rel=1e-9)
+
+
+@pytest.mark.parametrize("per_cell", [1, 16])
+def test_nearest_equals_brute_force_anywhere(spark, per_cell):
+    """Clusters at the antimeridian, at both poles and far apart, with ties and places shared by both sides."""
+    draw = random.Random(5)
+    centres = [(179.99, 10.0), (-179.99, 10.0), (20.0, 89.95), (-150.0, -90.0), (34.8, 32.1), (34.9, 32.2), (180.0, 90.0)]
+
+    def points(n: int) -> list[tuple]:
+        out = []
+        for k in range(n):
+            lon, lat = draw.choice(centres)
+            lon, lat = lon + draw.choice([0, draw.gauss(0, 0.05)]), lat + draw.choice([0, draw.gauss(0, 0.05)])
+            out.append((k, (lon + 180) % 360 - 180 if abs(lon) > 180 else lon, max(-90.0, min(90.0, lat))))
+        return out
+
+    def distance(a: tuple, b: tuple) -> float:
+        return _hav(*a[1:3], *b[1:3])
+
+    homes, pois = points(150), [(*p, draw.choice(["a", "b"]), draw.choice([1, 2])) for p in points(120)]
+    left = spark.createDataFrame(homes, "property_id long, lon double, lat double")
+    right = spark.createDataFrame(pois, "poi_id long, lon double, lat double, category string, year int")
+    got = {(r.property_id, r.category, r.year): (r.dist_m, r.poi_id) for r in nearest(left, right, ["category", "year"], per_cell=per_cell).collect()}
+    assert len(got) == 150 * 4
+    for home in homes:
+        for group in {p[3:] for p in pois}:
+            best = min((distance(home, p), p[0]) for p in pois if p[3:] == group)
+            found, poi = got[home[0], *group]
+            assert found == pytest.approx(best[0], abs=1e-3) and distance(home, pois[poi]) <= best[0] + 1e-3
+    assert nearest(left, right.limit(0), ["category"]).collect() == []
