@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthgrid.llm.arrays import mix, text_blocks, word_hashes, word_spans
 
@@ -24,8 +25,12 @@ BITS = 12
 #: Words whose ids a worker keeps; beyond that it starts anew.
 KNOWN_WORDS = 300_000
 
-#: A comma or full stop that belongs to a run of signs.
-SIGNS = re.compile(r"[^\w\s][,.] |_[,.] ")
+#: A comma or full stop that is a pre-token of its own, as it stands between an ASCII letter or digit and a blank; and one that may not be.
+ALONE = re.compile(r"(?<=[A-Za-z0-9])([,.]) ")
+DOUBTFUL = re.compile(r"[^A-Za-z0-9\s][,.] ")
+
+#: Ranges of the curve for each task, at most in all, and sampled documents for each.
+RANGES, MOST_RANGES, SAMPLES = 16, 20_000, 10
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -64,28 +69,46 @@ def curve_positions(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordTokenizer:
     """Token ids of texts, word by word: the tokenizer's pre-tokens never contain a blank."""
 
+    #: Stands between words that are encoded together; words that hold it are encoded alone.
+    BETWEEN = "|"
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.between = self.ids([self.BETWEEN])[0]
 
     @staticmethod
     def words(text: str) -> list[str]:
         """The text cut at blanks, and before a comma or full stop that is a pre-token of its own."""
         text = text.replace("\n", " ")
-        if not SIGNS.search(text):
-            text = text.replace(", ", " , ").replace(". ", " . ")
-        return text.split(" ")
+        if DOUBTFUL.search(text):
+            return ALONE.sub(r" \1 ", text).split(" ")
+        return text.replace(", ", " , ").replace(". ", " . ").split(" ")
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(got.ids, "<u4") for got in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        """Keep the ids of new words."""
+        alone = [w for w in words if self.BETWEEN in w or len(self.between) != 1]
+        self.known.update((w, ids.tobytes()) for w, ids in zip(alone, self.ids(alone)))
+        together = [w for w in words if self.BETWEEN not in w] if len(alone) < len(words) else []
+        for k in range(0, len(together), 2000):
+            part = together[k : k + 2000]
+            ids = self.ids([f" {self.BETWEEN} ".join(part)])[0]
+            ends = [*np.flatnonzero(ids == self.between[0]).tolist(), len(ids)]
+            data, at = ids.tobytes(), 0
+            for word, end in zip(part, ends):
+                self.known[word] = data[4 * at : 4 * end]
+                at = end + 1
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [self.words(t or "") for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(got.ids, "<u4").tobytes()
+        new = list(set().union(*split).difference(self.known))
+        self.learn(new)
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
         for word in new:
@@ -153,7 +176,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 4096, end_i
     ``tokenizer`` is the path of a tokenizer file that every worker can read; its
     pre-tokens must not span blanks. Each document gets ``end_id`` at its end and
     is cut where a sequence is full. Documents are range-sorted by their place on
-    the curve and by id, so that many copies of one text spread over tasks. Each
+    the curve and then by a hash of the id, so that many copies of one text spread
+    over tasks. A sample of documents gives the ranges, so texts are hashed once. Each
     task fills its own sequences, and its last tokens go to shorter ones whose
     lengths are powers of two: nothing is padded. Sequence numbers are unique in
     one run, and may differ between runs.
@@ -163,15 +187,31 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 4096, end_i
     ``offset`` (in the sequence) and, unless switched off, ``ids``. A null or
     empty text is a document of one token; repeated rows are packed each.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    id_type = pa.string() if kind == "string" else pa.int64()
-    placed = pa.schema([("doc_id", id_type), ("text", pa.string()), ("curve", pa.int64())])
+    spark, kind = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
+    id_type, id_kind = (pa.string(), "string") if kind == "string" else (pa.int64(), "long")
+    placed = pa.schema([("doc_id", id_type), ("text", pa.string()), ("curve", pa.int64()), ("part", pa.int32())])
     names = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     pieces = pa.schema([("doc_id", id_type), *((n, pa.int64()) for n in names), *[("ids", pa.list_(pa.int32()))] * with_ids])
+    texts = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("id_hash"))
+
+    def keys(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return curve_positions(data, offsets) << 15 | batch.column("id_hash").to_numpy() & 0x7FFF
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(keys(*block))], ["key"])
+
+    ranges = min(MOST_RANGES, RANGES * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    share = max(1, documents.count() // (SAMPLES * ranges))
+    drawn = texts.where(F.pmod(F.shiftright("id_hash", 15), F.lit(share)) == 0).mapInArrow(sampled, "key long")
+    found = np.sort(np.array([r.key for r in drawn.collect()], np.int64))
+    bounds = found[np.arange(1, ranges) * len(found) // ranges] if len(found) else found
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_blocks(batches):
-            columns = [batch.column("doc_id").cast(id_type), batch.column("text").cast(pa.string()), pa.array(curve_positions(data, offsets))]
+        for block in text_blocks(batches):
+            curve = keys(*block)
+            part = np.searchsorted(bounds, curve, "right").astype(np.int32)
+            columns = [block[0].column("doc_id").cast(id_type), block[0].column("text").cast(pa.string()), pa.array(curve), pa.array(part)]
             yield pa.RecordBatch.from_arrays(columns, schema=placed)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +223,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 4096, end_i
         packer.finish()
         yield packer.batch(pieces)
 
-    id_kind = "string" if kind == "string" else "long"
     return (
-        documents.select("doc_id", "text")
-        .mapInArrow(place, f"doc_id {id_kind}, text string, curve long")
-        .repartitionByRange("curve", "doc_id")
-        .sortWithinPartitions("curve", "doc_id")
+        texts.mapInArrow(place, f"doc_id {id_kind}, text string, curve long, part int")
+        .repartition("part")
+        .sortWithinPartitions("curve")
         .mapInArrow(pack, f"doc_id {id_kind}, " + ", ".join(f"{n} long" for n in names) + ", ids array<int>" * with_ids)
     )

@@ -59,6 +59,17 @@ def test_hilbert_curve_visits_neighbours():
     assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(1) == 1).all()
 
 
+def test_ids_equal_the_plain_tokenizer_for_every_character(tokenizer):
+    """Any character may stand before a comma or full stop, and normalise to letters and marks."""
+    from tokenizers import Tokenizer
+
+    plain, words = Tokenizer.from_file(tokenizer), packing.WordTokenizer(tokenizer)
+    letters = [chr(c) for c in [*range(1, 0xD800), *range(0xF900, 0x10000), *range(0x1F600, 0x1F650)]]
+    texts = ["".join(f"on {c}, at x{c}. {c}1, {c}{c}, of a, b" for c in letters[k : k + 50]) for k in range(0, len(letters), 50)]
+    for text, ids, got in zip(texts, words.encode(texts), plain.encode_batch(texts, add_special_tokens=False)):
+        assert ids == np.array(got.ids, "<u4").tobytes(), text
+
+
 def test_packing_keeps_every_token_once(documents, texts, tokenizer):
     from tokenizers import Tokenizer
 
