@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,9 +13,12 @@ from pyspark.sql import functions as F
 from hearthgrid.llm.arrays import text_blocks
 
 UNKNOWN = "und"
-LETTERS = 60
 LANE = 256
 
+#: Bytes that are or belong to letters; all others count as 0.
+BYTES = np.arange(256, dtype=np.uint8)
+BYTES[: ord("a")] = BYTES[ord("z") + 1 : 0x80] = 0
+
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     """Transitions of the smallest automaton that reads every substring of ``codes``; state 0 is the start."""
@@ -53,10 +55,10 @@ class CrossParser:
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [name for name, _ in samples]
-        letters = [c for c, _ in Counter(c for _, text in samples for c in text.lower() if c.isalpha()).most_common(LETTERS)]
-        code = {c: k + 2 for k, c in enumerate(letters)}  # 0: between words, 1: any other letter
-        self.codes = np.array([code.get(chr(c).lower()[:1], 1) if chr(c).isalpha() else 0 for c in range(0x110000)], np.uint8)
-        self.width = len(letters) + 3
+        used = sorted({b for _, text in samples for b in self.letters(text).tolist()} - {0})
+        self.codes = np.ones(256, np.uint8)  # 0: between words, 1: a byte that no sample has
+        self.codes[0], self.codes[used] = 0, np.arange(2, len(used) + 2)
+        self.width = len(used) + 3
         tables, self.roots, sizes = [], [], []
         for _, text in samples:
             codes = self.encode(text)
@@ -74,9 +76,14 @@ class CrossParser:
         self.table = np.concatenate(tables).ravel()
         self.weight = np.log(sizes) / np.log(max(sizes))  # longer samples give longer matches
 
+    @staticmethod
+    def letters(text: str) -> np.ndarray:
+        """The lower-cased text as UTF-8, so that letters of all scripts stay apart; each run of other ASCII characters is one 0."""
+        found = BYTES[np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)]
+        return found[(found > 0) | (np.r_[1, found[:-1]] > 0)]
+
     def encode(self, text: str) -> np.ndarray:
-        codes = self.codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
-        return codes[(codes > 0) | (np.r_[1, codes[:-1]] > 0)]
+        return self.codes[self.letters(text)]
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each text (row) needs in each language, and the texts' lengths in letters and gaps."""
@@ -105,10 +112,28 @@ def cross_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def language_samples(labelled: DataFrame, documents_each: int = 48, characters_each: int = 800) -> tuple[tuple[str, str], ...]:
-    """Labelled text of each language, from at most ``documents_each`` documents with ``characters_each`` characters."""
+    """Whole labelled texts of each language: at most ``documents_each``, of about ``characters_each`` characters each.
+
+    Of each share of a language's documents, the one nearest to that length is
+    taken. Where all are much longer, fewer are, so that a sample has
+    ``documents_each * characters_each`` characters at most, or a single text.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
-    picked = usable.groupBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(documents_each)).alias("part")).agg(F.min("doc_id").alias("doc_id"))
-    found = usable.join(F.broadcast(picked.select("lang", "doc_id")), ["lang", "doc_id"]).select("lang", "doc_id", F.substring("text", 1, characters_each))
+    spread = F.xxhash64("doc_id")
+    rank = F.abs(F.length("text") - characters_each).cast("long") * (1 << 30) + F.shiftright(spread, 34)  # ties by hash
+    picked = usable.groupBy("lang", F.pmod(spread, F.lit(documents_each)).alias("part")).agg(
+        F.min_by("doc_id", rank).alias("doc_id"), F.min_by(F.length("text"), rank).alias("size")
+    )
+    room: dict[str, int] = {}
+    kept = []
+    for lang, _, doc_id, size in sorted(picked.where("doc_id is not null").collect(), key=lambda r: (r.lang, r.size, r.doc_id)):
+        if lang not in room or size <= room[lang]:
+            kept.append((lang, doc_id))
+            room[lang] = room.get(lang, documents_each * characters_each) - size
+    if not kept:
+        return ()
+    wanted = labelled.sparkSession.createDataFrame(kept, labelled.select("lang", "doc_id").schema)
+    found = usable.join(F.broadcast(wanted), ["lang", "doc_id"]).select("lang", "doc_id", "text")
     texts: dict[str, list[str]] = {}
     for lang, _, text in sorted({tuple(r) for r in found.collect()}):
         texts.setdefault(lang, []).append(text)
@@ -139,7 +164,8 @@ def identify_languages(documents: DataFrame, learn_from: Column | None = None, *
     Every text is cut greedily into the longest pieces that occur in a sample of
     the language; phrase counts are normalised for the samples' lengths. The
     sample, a few dozen documents for each value of ``lang``, comes from rows
-    that satisfy ``learn_from`` (default: all).
+    that satisfy ``learn_from`` (default: all). Repeated rows get the same result
+    each; of languages that need equally few phrases, the first by name is taken.
 
     Returns one row per document: ``doc_id``, ``lang_pred`` (``und`` for null
     texts, texts without a letter, and without any labelled text), ``score``
@@ -163,7 +189,7 @@ def identify_languages(documents: DataFrame, learn_from: Column | None = None, *
                 score = 1 / np.exp(np.maximum(cost.min(1)[:, None] - cost, -50)).sum(1)
                 count = needed[np.arange(n), first].astype(np.int64)
                 length = sizes / count
-                known = np.array([(parser.codes[np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32)] > 0).any() for t in texts])
+                known = np.array([any(map(str.isalpha, t)) for t in texts])
                 best = [parser.languages[k] if ok else UNKNOWN for k, ok in zip(first, known)]
                 score, length = score * known, length * known
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(best), pa.array(score), pa.array(length), pa.array(count)], ["doc_id", "lang_pred", "score", "phrase_length", "n_phrases"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,7 +25,10 @@ from hearthgrid.llm.arrays import text_blocks
 ROUNDS = 10
 PIECE = 64
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # up to 2099-12-31
+#: Days of 1900 to 2099 up to the 12th of a month, and later ones: only the latter can be told when written month first.
+DAYS = [[d for d in range(datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).toordinal()) if (datetime.date.fromordinal(d).day > 12) == late] for late in (False, True)]
+#: Country codes of phone numbers: those of one and two digits; all others have three.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}")
 
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
@@ -107,18 +111,16 @@ def fill(pattern: str, characters: str) -> str:
 
 
 def _date(found: str, key: bytes, back: bool) -> str | None:
-    """Another day in the same layout; day before month unless only the reverse is a date."""
+    """Another day in the same layout; day before month unless only the reverse is a date. A day has one pseudonym in all layouts."""
     mark = found[4] if found[4] == "-" else found[2]
     layouts = ["%Y-%m-%d"] if mark == "-" else [f"%d{mark}%m{mark}%Y", f"%m{mark}%d{mark}%Y"]
-    for k, layout in enumerate(layouts):
+    for layout in layouts:
         try:
             day = datetime.datetime.strptime(found, layout).date()
         except ValueError:
             continue
-        while True:
-            day = datetime.date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, DAYS, key, back))
-            if not k or day.day > 12:  # a date with the month first must stay readable as such
-                return day.strftime(layout)
+        alike = DAYS[day.day > 12]
+        return datetime.date.fromordinal(alike[permute(bisect_left(alike, day.toordinal()), len(alike), key, back)]).strftime(layout)
     return None
 
 
@@ -148,8 +150,9 @@ def _pseudonym(kind: str, found: str, key: bytes, back: bool) -> str | None:
             return None
         digits = permute_text(plain[:-1], key, back)
         return fill(found, digits + luhn_digit(digits))
-    country = re.match(r"\+?\d{1,3}(?=[ .(-])", found)[0] if found[0] == "+" and re.match(r"\+\d{1,3}[ .(-]", found) else ""
-    return country + fill(found[len(country) :], permute_text(re.sub(r"\D", "", found[len(country) :]), key, back))
+    digits = re.sub(r"\D", "", found)
+    country = COUNTRY.match(digits)[0] if found[0] == "+" else ""
+    return fill(found, country + permute_text(digits[len(country) :], key, back))
 
 
 @lru_cache(maxsize=1 << 16)

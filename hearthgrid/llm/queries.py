@@ -52,12 +52,16 @@ def score_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals by source and language once exact copies have left the corpus.
 
-    One batch inserts all documents, a second one deletes every later copy of a text.
+    One batch inserts all documents with estimated counts, a second one revises these
+    to the tokenizer's, and a third one deletes every later copy of a text.
     """
+    documents = table(spark, data_dir, "documents")
     counts_path, ledger = work_path(spark, "token_counts"), work_path(spark, "token_ledger")
-    token_ledger.count_tokens(table(spark, data_dir, "documents"), tokenizer_path(), "word_bpe_49k").write.parquet(counts_path)
+    estimates = token_ledger.estimate_tokens(documents)
+    token_ledger.apply_batch(ledger, "load", token_ledger.inserted(estimates))
+    token_ledger.count_tokens(documents, tokenizer_path(), "word_bpe_49k").write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
-    token_ledger.apply_batch(ledger, "load", token_ledger.inserted(counts))
+    token_ledger.apply_batch(ledger, "count tokens", token_ledger.revised(estimates, counts))
     token_ledger.apply_batch(ledger, "drop exact copies", token_ledger.deleted(token_ledger.later_copies(counts)))
     return token_ledger.totals(spark, ledger)
 

@@ -40,6 +40,12 @@ def count_tokens(documents: DataFrame, tokenizer: str, version: str) -> DataFram
     return counted.withColumn("tokenizer_version", F.lit(version))
 
 
+def estimate_tokens(documents: DataFrame, characters_each: int = 4, version: str = "estimate") -> DataFrame:
+    """Provisional counts from the texts' lengths, as ``count_tokens`` returns them but without digests."""
+    tokens = F.ceil(F.length(F.coalesce("text", F.lit(""))) / characters_each).cast("long")
+    return documents.select("doc_id", "source", "lang", tokens.alias("tokens"), F.lit(version).alias("tokenizer_version"))
+
+
 def inserted(counts: DataFrame) -> DataFrame:
     return counts.select(*KEYS, F.lit(1).alias("documents"), F.col("tokens").cast("long").alias("tokens"))
 

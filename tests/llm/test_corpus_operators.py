@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hearthgrid.llm import (
@@ -127,6 +128,32 @@ def test_languages_are_told_apart(documents, texts):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_languages_in_large_scripts_are_told_apart(spark):
+    """Two made-up languages without a common letter, each with hundreds of letters and long texts."""
+    draw = random.Random(8)
+    scripts = {name: [chr(c) for c in range(first, first + 900)] for name, first in (("a", 0x4E00), ("b", 0x5E00))}
+
+    def text(name: str, n: int) -> str:
+        return " ".join("".join(draw.choices(scripts[name], k=3)) for _ in range(n))
+
+    rows = [(k, text(lang, 3000 if k < 6 else 30), lang if k < 20 else None) for k in range(120) for lang in ["ab"[k % 2]]]
+    found = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), documents_each=4)
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["ab"[k % 2] for k in range(120)]
+    assert all(len(t) < 4 * 800 + 20 for _, t in language.language_samples(spark.createDataFrame(rows[6:], "doc_id long, text string, lang string"), 4))
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, documents, tmp_path):
+    """Rows without an id go, repeated ones become one, and empty tables give an empty result."""
+    odd = documents.unionByName(documents.where("doc_id in (4, 5)")).unionByName(documents.where("doc_id = 6").withColumn("doc_id", F.lit(None).cast("long"))).drop("spans")
+    items = spark.createDataFrame([("x", "never in any of the texts"), (None, None)], "item_id string, text string")
+    for name, docs in (("odd", odd), ("empty", odd.limit(0))):
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        items.write.parquet(str(tmp_path / name / "benchmark.parquet"))
+    ids = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path / "odd")).where("start = 0").collect()]
+    assert len(ids) == len(set(ids)) and {4, 5} <= set(ids) and None not in ids
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).isEmpty()
+
+
 def test_unlearned_languages_go_and_short_texts_stay(spark):
     def text(seed: int, stems: str, n: int = 120) -> str:
         """Words of one made-up language; its syllables are its own, its letters aren't."""
@@ -211,6 +238,20 @@ def test_pseudonyms_keep_format_links_and_turn_back(spark):
     assert sorted(pseudonyms.permute(v, 1000, b"k") for v in range(1000)) == list(range(1000))
 
 
+def test_equal_dates_and_phones_keep_their_link():
+    # Made-up dates and numbers.
+    hide, show = pseudonyms.replacer(b"k"), pseudonyms.replacer(b"k", back=True)
+    for year, month, day in [(1999, 12, 31), (2024, 2, 29), (2001, 5, 6), (2050, 1, 13), *((1950 + k, 1 + k % 12, 1 + k % 28) for k in range(40))]:
+        texts = [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", *[f"{month:02}/{day:02}/{year}"] * (day > 12)]
+        made = [hide(t)[0] for t in texts]
+        y, m, d = made[0].split("-")
+        assert made == [made[0], f"{d}.{m}.{y}", *[f"{m}/{d}/{y}"] * (day > 12)] and [show(t)[0] for t in made] == texts
+    for texts in (["+12125550100", "+1 212-555-0100", "+1 (212) 555-0100"], ["+442079460000", "+44 20 7946 0000"], ["+358 40 123 4567", "+358 401 234 567"]):
+        made = [hide(t) for t in texts]
+        assert {n for _, n in made} == {1} and len({re.sub(r"\D", "", t) for t, _ in made}) == 1 and [show(t)[0] for t, _ in made] == texts
+        assert made[0][0] != texts[0]
+
+
 def test_named_secrets_are_hidden_whole():
     # All secrets are made up for the test.
     draw = random.Random(1)
