@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which ``run``
 writes as Parquet before the next stage reads it. All stages but the last return
-the columns of ``documents``.
+the columns of ``documents``. Decisions belong to a ``doc_id``: rows without one
+leave at the first stage, and of rows that repeat one, a single row stays.
 """
 
 from __future__ import annotations
@@ -27,9 +28,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
+    """Keep the first document of each near-duplicate group, in one row."""
     first = near_duplicates.join_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")  # few, so whole texts needn't be compared
+    kept = docs.join(first, "doc_id", "left_semi")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
