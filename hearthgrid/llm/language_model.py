@@ -254,13 +254,29 @@ def train_model(symbols: DataFrame) -> GatedModel:
     return model
 
 
+def commonest(counts: DataFrame, most: int) -> DataFrame:
+    """The commonest words, as many as share a count limit but ``most`` at the most.
+
+    The limit comes from the number of words at each magnitude of ``n``, so no more than the result reaches the driver.
+    """
+    magnitude = F.floor(F.log("n") * 32)
+    at = sorted(counts.groupBy(magnitude.alias("m")).count().collect(), reverse=True)
+    total, limit = 0, None
+    for m, words in at:
+        total += words
+        if total > most:
+            break
+        limit = m
+    return counts.where(magnitude >= limit if limit is not None else F.lit(False))
+
+
 def score_texts(documents: DataFrame, learn_from: Column, frequent: int = 1 << 17) -> DataFrame:
     """Log10 probability of every whole text, next to that of single-word counts.
 
     Counts and the network's weights are learned from all tokens of all rows that
     satisfy ``learn_from``. Tokens are words between white space, A-Z lower-cased,
-    and one end per text; a null text has only the end. The counts of the
-    ``frequent`` commonest words go to every task, all other words meet theirs in
+    and one end per text; a null text has only the end. The counts of at most
+    ``frequent`` of the commonest words go to every task, all other words meet theirs in
     a join. The weights depend a little on how the rows are spread over tasks.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens with a count),
@@ -275,7 +291,7 @@ def score_texts(documents: DataFrame, learn_from: Column, frequent: int = 1 << 1
     for ending, n, v in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
         by_ending[:, ending] = n, v
     n_all, n_distinct = int(by_ending[0].sum()), int(by_ending[1].sum())
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    top = commonest(counts, frequent).toPandas().sort_values(["n", "word"], ascending=[False, True])
     top_words, top_n, top_ending = top.word.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64), top.ending.to_numpy(np.int64)
     symbol = np.full(len(top_words), -1)
     chosen = np.flatnonzero(top_words != END)[:WORDS]
