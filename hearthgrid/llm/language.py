@@ -105,7 +105,7 @@ class CrossParser:
         return np.stack([np.bincount(row, e, len(texts)) for e in ended], 1) + 1, sizes
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def cross_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     """Built once in each worker: the samples are small, their automata aren't."""
     return CrossParser(samples)
@@ -132,10 +132,9 @@ def language_samples(labelled: DataFrame, documents_each: int = 48, characters_e
             room[lang] = room.get(lang, documents_each * characters_each) - size
     if not kept:
         return ()
-    wanted = labelled.sparkSession.createDataFrame(kept, labelled.select("lang", "doc_id").schema)
-    found = usable.join(F.broadcast(wanted), ["lang", "doc_id"]).select("lang", "doc_id", "text")
+    found = usable.where(F.col("doc_id").isin([doc_id for _, doc_id in kept])).select("lang", "doc_id", "text").collect()
     texts: dict[str, list[str]] = {}
-    for lang, _, text in sorted({tuple(r) for r in found.collect()}):
+    for lang, _, text in sorted({tuple(r) for r in found if (r.lang, r.doc_id) in kept}):
         texts.setdefault(lang, []).append(text)
     return tuple((lang, "\n".join(own)) for lang, own in texts.items())
 
