@@ -94,7 +94,7 @@ def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based counts and the verdict of the likelihood ratio for every document."""
-    judged = rules.judge_quality(table(spark, data_dir, "documents"))
+    judged = rules.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
 
 

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -284,12 +285,44 @@ def test_numbers_beside_cards_and_ibans_dont_keep_them_visible():
 
 
 def test_rule_counts(documents, texts):
-    for r in rules.judge_quality(documents).collect():
+    labels = documents.selectExpr("doc_id", "1 as quality").where("doc_id in (0, 5)")
+    for r in rules.judge_quality(documents, labels).collect():
         text, words = texts[r.doc_id], WORDS.findall(texts[r.doc_id])
         windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
         repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)} if len(words) < 1000 else set()
         lines = [line for line in text.split("\n") if WORDS.search(line)]
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
+def test_likelihood_ratio_compares_words_and_their_order(spark):
+    """Ratios equal those of plain counts; the same words in another order are less like the trusted texts."""
+    draw, fixed = random.Random(8), " ".join(f"w{k}" for k in range(60))
+    mixed = [" ".join(draw.sample(fixed.split(), 60)) for _ in range(20)]
+    texts = [fixed] * 10 + mixed + [None, "", "w1"]
+    frame = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)], "doc_id long, text string, quality string")
+    labels = spark.createDataFrame([*[(k, 1) for k in (0, 1, 2, 2)], (11, 0), (None, 1), (12, None)], "doc_id long, quality int")
+    got = {r.doc_id: r for r in rules.judge_quality(frame, labels).collect()}
+
+    def grams(text):
+        words = (text or "").split()
+        return [(w,) for w in words] + list(zip(words, words[1:]))
+
+    seen = sorted({g for t in texts for g in grams(t)})
+    hashed = spark.createDataFrame([(k, *g, *[None] * (2 - len(g))) for k, g in enumerate(seen)], "k int, a string, b string").selectExpr("k", "pmod(xxhash64(a, b), 32768) as h")
+    bucket = {seen[r.k]: r.h for r in hashed.collect()}
+    everything, good = (Counter(bucket[g] for t in part for g in grams(t)) for part in (texts, texts[:3]))
+
+    def ratio(b):
+        share = (everything[b] + 1) / (sum(everything.values()) + 32768)
+        return math.log((good[b] / share + 32768) / (sum(good.values()) + 32768))
+
+    for k, text in enumerate(texts):
+        ratios = [ratio(bucket[g]) for g in grams(text)]
+        assert got[k].ratio == pytest.approx(sum(ratios) / len(ratios) if ratios else 0.0)
+        assert got[k].kept == (not got[k].base_failed and got[k].ratio >= -0.1)
+    assert got[5].ratio > max(got[k].ratio for k in range(10, 30)) and not any(got[k].kept for k in (30, 31, 32))
 
 
 def test_benchmark_items_are_found(spark, documents, texts):
@@ -306,7 +339,7 @@ def test_empty_tables(spark, tokenizer):
     items, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int")
     for result in (
         packing.pack_documents(empty, tokenizer), near_duplicates.join_similar(empty), language.identify_languages(empty),
-        line_quality.score_quality(empty, labels), pseudonyms.pseudonymise(empty, "k"), rules.judge_quality(empty),
+        line_quality.score_quality(empty, labels), pseudonyms.pseudonymise(empty, "k"), rules.judge_quality(empty, labels),
         repeated_passages.remove_repeats(empty), decontamination.benchmark_hits(empty, items), language_model.score_texts(empty, empty.doc_id > 0),
     ):
         assert result.count() == 0
