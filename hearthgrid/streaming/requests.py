@@ -34,7 +34,8 @@ def run_map_requests(
     its requests to them.
     """
     def answer(batch: DataFrame, batch_id: int) -> None:
-        write_generation(serve_map_requests(batch, labels, positions, snapshot_year), answers_dir, batch_id)
+        answers = serve_map_requests(batch, labels, positions, snapshot_year, materialize=lambda points: points.checkpoint())
+        write_generation(answers, answers_dir, batch_id)
 
     query = (
         stream.dropDuplicates(["request_id"])
