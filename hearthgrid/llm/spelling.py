@@ -54,13 +54,14 @@ def near_words(counts: DataFrame, symbols: int = 8) -> DataFrame:
     """All pairs of different words one inserted, deleted or replaced letter apart, in both directions.
 
     ``counts`` has each ``word`` once with its count ``n``. Returns ``word``,
-    ``n``, ``near`` and ``near_n``.
+    ``n``, ``near`` and ``near_n``. The neighbourhoods hold tens of rows a word, which
+    Spark's size estimate doesn't know of, so the join names its method: they are never broadcast.
     """
     short = reduced(F.col("word"), symbols)
     asking = counts.select("word", "n", F.explode(neighbourhood(short, symbols)).alias("key"))
     asked = counts.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.xxhash64(short).alias("key"))
     once = (F.length("word") > F.length("near")) | (reduced(F.col("word"), symbols) != reduced(F.col("near"), symbols)) | (F.col("word") < F.col("near"))
-    pairs = asking.join(asked, (asking["key"] == asked["key"]) & once & (F.levenshtein("word", "near", 1) == 1))
+    pairs = asking.join(asked.hint("merge"), (asking["key"] == asked["key"]) & once & (F.levenshtein("word", "near", 1) == 1))
     both = F.array(F.struct("word", "n", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.explode(both).alias("pair")).select("pair.*")
 
@@ -78,7 +79,7 @@ def group_variants(words: DataFrame, least_chars: int = 5, least_count: int = 3,
     counts = words.where(F.length("word") >= least_chars).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
     counts = _stored(counts, "word_counts")
     best = near_words(counts, symbols).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
-    found = counts.join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.col("best.near").alias("near"), (-F.col("best.col1")).alias("near_n"))
+    found = counts.join(best.hint("merge"), "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.col("best.near").alias("near"), (-F.col("best.col1")).alias("near_n"))
     is_form = F.col("near_n") >= ratio * F.col("n")
     found = _stored(found.select("word", "n", "n_near", F.when(is_form, F.col("near")).alias("form"), F.when(is_form, F.col("near_n")).alias("form_n")), "word_forms")
 
@@ -86,11 +87,11 @@ def group_variants(words: DataFrame, least_chars: int = 5, least_count: int = 3,
     links = found.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = _stored(links.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word_roots")
+        moved = _stored(links.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word_roots")
         links = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             break
-    return found.join(links, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(links.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:

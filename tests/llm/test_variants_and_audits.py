@@ -78,6 +78,14 @@ def test_spelling_variants_equal_brute_force(spark, symbols):
     assert any(form[form[w]] for w in form if form[w])  # some chains have several steps
 
 
+def test_neighbourhoods_are_never_broadcast(spark, tmp_path):
+    """A small stored table of words still makes tens of rows a word."""
+    spark.createDataFrame([("letter", 3), ("latter", 9)], "word string, n long").write.parquet(f"{tmp_path}/counts")
+    pairs = spelling.near_words(spark.read.parquet(f"{tmp_path}/counts"))
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in pairs.collect()} == {("letter", 3, "latter", 9), ("latter", 9, "letter", 3)}
+
+
 def test_spelling_without_words(spark):
     documents = spark.createDataFrame([(1, None), (2, ""), (3, "Élan, ÉLAN x2y"), (None, "don't")], "doc_id int, text string")
     runs = [(r.doc_id, r.word) for r in spelling.letter_runs(documents).collect()]
