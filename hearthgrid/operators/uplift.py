@@ -13,26 +13,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.geo import normalized_city
-from hearthgrid.operators.spatial import radius_join
+from hearthgrid.operators.spatial import nearest
 
 RAIL = ("train_station", "light_rail")
 LIMITS_M = (1000, 3000, 5000, 10000)
 
 
-def nearest_by_year(positions: DataFrame, planned_pois: DataFrame, categories: Sequence[str], reach_m: float) -> DataFrame:
+def nearest_by_year(positions: DataFrame, planned_pois: DataFrame, categories: Sequence[str], reach_m: float, materialize=lambda df: df) -> DataFrame:
     """Per dwelling, the nearest planned POI within reach of each category and year, as one array of structs.
 
     The array has at most one entry per category and planned year, however many POIs there are.
     """
     pois = planned_pois.where(F.col("category").isin(*categories) & F.col("planned_year").isNotNull())
-    pairs = radius_join(positions, pois.select("category", "planned_year", "lon", "lat"), reach_m)
-    nearest = pairs.groupBy("property_id", "category", "planned_year").agg(F.min("dist_m").alias("dist_m"))
-    return nearest.groupBy("property_id").agg(F.collect_list(F.struct("category", "planned_year", "dist_m")).alias("planned"))
+    found = nearest(positions, pois, ["category", "planned_year"], materialize=materialize).where(F.col("dist_m") <= reach_m)
+    return found.groupBy("property_id").agg(F.collect_list(F.struct("category", "planned_year", "dist_m")).alias("planned"))
 
 
 def planned_poi_uplift(
     labels: DataFrame, dwellings: DataFrame, positions: DataFrame, planned_pois: DataFrame,
-    categories: Sequence[str] = RAIL, limits_m: Sequence[int] = LIMITS_M,
+    categories: Sequence[str] = RAIL, limits_m: Sequence[int] = LIMITS_M, materialize=lambda df: df,
 ) -> DataFrame:
     """Mean return of the labels in each distance band around planned POIs, and of their peers.
 
@@ -42,12 +41,13 @@ def planned_poi_uplift(
     position are left out. City names are compared without case and outer white space.
 
     Labels are summed by city, year, horizon and band first; peers' means come
-    from those sums, so no group of peers is ever gathered.
+    from those sums, so no group of peers is ever gathered. ``materialize`` is applied
+    to the map cells that hold dwellings and POIs.
     """
     limits = sorted(limits_m)
     cities = dwellings.select("property_id", normalized_city().alias("city")).distinct()
     located = positions.select("property_id").join(cities, "property_id").join(
-        nearest_by_year(positions, planned_pois, categories, limits[-1]), "property_id", "left"
+        nearest_by_year(positions, planned_pois, categories, limits[-1], materialize), "property_id", "left"
     )
 
     def band(category: str):

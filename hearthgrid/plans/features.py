@@ -84,9 +84,8 @@ def future_access_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planned_rail_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realised returns by distance to planned rail, beside those of the same city, year and horizon."""
-    return planned_poi_uplift(
-        labels(spark, data_dir), raw(spark, data_dir, "dwellings"), _positions(spark, data_dir), usable_pois(spark, data_dir, "planned")
-    )
+    pos, pois = _checkpoint(_positions(spark, data_dir)), _checkpoint(usable_pois(spark, data_dir, "planned"))
+    return planned_poi_uplift(labels(spark, data_dir), raw(spark, data_dir, "dwellings"), pos, pois, materialize=_checkpoint)
 
 
 def feature_rows(
