@@ -138,6 +138,7 @@ def by_tile(left: DataFrame, right: DataFrame, keys: Sequence[str], found: Calla
     so partitions mustn't be merged by size.
     """
     n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    right = right.select(*[F.col(c).alias(c) for c in right.columns])  # both sides may come from the same columns
     lft, rgt = (side.repartition(n, *keys).groupBy(*keys) for side in (left, right))
     return lft.cogroup(rgt).applyInPandas(found, schema)
 
