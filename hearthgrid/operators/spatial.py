@@ -252,7 +252,7 @@ def nearest(
 
     def search(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if own.empty or others.empty:
-            return pd.DataFrame({f.name: [] for f in schema.fields})
+            return pd.DataFrame(columns=schema.names, dtype=object)
         others = others.assign(_g=others.groupby(list(groups), dropna=False).ngroup()).sort_values(["_g", id_col], ignore_index=True)
         starts = np.flatnonzero(others["_g"].diff().to_numpy() != 0)
         at, distance = nearest_rows(*(side[c].to_numpy(float) for side, c in ((own, "lon"), (own, "lat"), (others, "_rlon"), (others, "_rlat"))), starts)
