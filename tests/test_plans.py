@@ -49,3 +49,10 @@ def test_dwelling_scan_reads_only_needed_columns(spark, sf001):
     assert scans
     for schema in scans:
         assert "street" not in schema and "city_name" not in schema and "num_rooms" not in schema
+
+
+def test_nearest_planned_pois_need_no_shuffle_after_the_search(spark, sf001):
+    """A dwelling's distances to every category and year never become rows to be grouped or joined."""
+    plan = _plan(features.future_poi_min_dist(spark, sf001))
+    after, found, _ = plan.partition("FlatMapCoGroupsInPandas")
+    assert found and "Exchange" not in after and "Join" not in after
