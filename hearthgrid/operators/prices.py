@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.operators.deeds import dwelling_ids, usable_sale
@@ -60,26 +60,30 @@ def price_as_of(
 ) -> DataFrame:
     """Price of each property as of the end of each year, looking back ``tolerance_years``.
 
-    Each yearly price is copied to the years it can stand for (its own year and
-    the next ``tolerance_years``), then the latest source year wins. The copy
-    factor is ``tolerance_years + 1``, so no group grows with the data.
+    A yearly price stands for its own year and the next ``tolerance_years``, but only
+    until the property's next sale. So every year has one price from the start, and
+    only yearly prices are shuffled and sorted, not their copies.
     ``last_year`` may be an int or a scalar Column (for example a subquery).
     Columns: property_id, year, price, source_year.
     """
-    spread = yearly.select(
-        "property_id",
-        F.col("sale_year").alias("source_year"),
-        "price",
-        F.explode(F.sequence(F.col("sale_year"), F.col("sale_year") + tolerance_years)).alias("year"),
+    following = F.lead("sale_year").over(Window.partitionBy("property_id").orderBy("sale_year"))
+    spread = (
+        yearly.select("property_id", "sale_year", "price", following.alias("_next"))
+        .where(F.col("_next").isNull() | (F.col("_next") > F.col("sale_year")))
+        .select(
+            "property_id",
+            F.explode(
+                F.sequence(F.col("sale_year"), F.least(F.col("sale_year") + tolerance_years, F.col("_next") - 1))
+            ).alias("year"),
+            "price",
+            F.col("sale_year").alias("source_year"),
+        )
     )
     if first_year is not None:
         spread = spread.where(F.col("year") >= first_year)
     if last_year is not None:
         spread = spread.where(F.col("year") <= last_year)
-    return spread.groupBy("property_id", "year").agg(
-        F.max_by("price", "source_year").alias("price"),
-        F.max("source_year").alias("source_year"),
-    )
+    return spread
 
 
 def last_sale_year(yearly: DataFrame):

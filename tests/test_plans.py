@@ -56,3 +56,9 @@ def test_nearest_planned_pois_need_no_shuffle_after_the_search(spark, sf001):
     plan = _plan(features.future_poi_min_dist(spark, sf001))
     after, found, _ = plan.partition("FlatMapCoGroupsInPandas")
     assert found and "Exchange" not in after and "Join" not in after
+
+
+def test_prices_are_carried_forward_without_grouping_their_copies(spark, sf001):
+    """Copies of a yearly price for later years are made last, so none is shuffled or held by an aggregate."""
+    after, found, _ = _plan(labels.price_as_of(spark, sf001)).partition("Generate")
+    assert found and "Exchange" not in after and "Aggregate" not in after
