@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from hearthgrid.operators.spatial import CellTree
 from hearthgrid.plans import features, labels, maps
 
 
@@ -62,3 +65,14 @@ def test_prices_are_carried_forward_without_grouping_their_copies(spark, sf001):
     """Copies of a yearly price for later years are made last, so none is shuffled or held by an aggregate."""
     after, found, _ = _plan(labels.price_as_of(spark, sf001)).partition("Generate")
     assert found and "Exchange" not in after and "Aggregate" not in after
+
+
+def test_search_levels_come_from_few_aggregates(spark, monkeypatch):
+    """Counting occupied cells of all levels needs no aggregate of its own for each level."""
+    points = spark.createDataFrame([(k, 20 + k / 10, 42.0) for k in range(100)], "poi_id long, lon double, lat double")
+    used, sketch = [], F.approx_count_distinct
+    monkeypatch.setattr(F, "approx_count_distinct", lambda column: used.append(column) or sketch(column))
+    assert CellTree().levels(points, [], per_cell=100) == (0, 0)
+    assert CellTree().levels(points, [], per_cell=2, at_once=5) == (1, 4)
+    assert CellTree().levels(points.limit(0), [], per_cell=2) == (0, 0)
+    assert len(used) <= 6
