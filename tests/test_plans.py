@@ -76,3 +76,10 @@ def test_search_levels_come_from_few_aggregates(spark, monkeypatch):
     assert CellTree().levels(points, [], per_cell=2, at_once=5) == (1, 4)
     assert CellTree().levels(points.limit(0), [], per_cell=2) == (0, 0)
     assert len(used) <= 6
+
+
+def test_points_that_share_a_spot_make_no_cells_of_their_own(spark):
+    spots = spark.range(400).selectExpr("id % 20 * 0.01 lon", "floor(id / 20) * 0.01 lat")
+    points = spots.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    once, often = (CellTree().levels(df, [], per_cell=32)[1] for df in (spots, points))
+    assert once <= often < CellTree.MOST_LEVELS
