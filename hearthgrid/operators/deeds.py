@@ -24,13 +24,18 @@ REJECTION_RULES = [
 ]
 
 
-def current_deeds(deeds: DataFrame) -> DataFrame:
+def current_deeds(deeds: DataFrame, parts: int | None = None) -> DataFrame:
     """One row per transaction_id: its version with the latest ``recorded_at``.
 
     Rows tied on (transaction_id, recorded_at) are identical, so each column is
     taken with ``max_by(col, recorded_at)``. Every buffer is fixed-width, so
     Spark plans a hash aggregate with map-side combine and no sort.
+
+    With ``parts``, transactions are first dealt to so many tasks. Few of them repeat, so combining
+    them where they are read would hold most rows of a file's part in memory and save no shuffling.
     """
+    if parts:
+        deeds = deeds.repartition(parts, "transaction_id")
     return deeds.groupBy("transaction_id").agg(
         F.max_by("property_id", "recorded_at").alias("property_id"),
         F.max_by("sale_date", "recorded_at").alias("sale_date"),

@@ -28,21 +28,26 @@ LABEL_COLUMNS = [
 ]
 
 
-def yearly_prices(current: DataFrame, dwellings: DataFrame) -> DataFrame:
+def yearly_prices(current: DataFrame, dwellings: DataFrame, parts: int | None = None) -> DataFrame:
     """One row per property and year with a valid sale: the year's last sale.
 
     The sales are reduced to (property_id, sale_year) first, with map-side
     partial aggregation, so the hot property's many sales collapse before the
     shuffle; the dwelling existence check then runs on the reduced rows, which
     is equivalent because it depends on the property only.
+
+    With ``parts``, so many tasks share the sales, whatever the session's number of shuffle
+    partitions. A hot property is spread by year.
     """
     # Date and transaction id as one number: a fixed-width buffer, so Spark hashes and doesn't sort.
     order = F.expr(
         "cast(unix_date(sale_date) as decimal(10, 0)) * 100000000000000000000BD + cast(transaction_id as decimal(19, 0))"
     )
+    sales = current.where(usable_sale()).withColumn("sale_year", F.year("sale_date"))
+    if parts:
+        sales = sales.repartition(parts, "property_id", "sale_year")
     last = (
-        current.where(usable_sale())
-        .groupBy("property_id", F.year("sale_date").alias("sale_year"))
+        sales.groupBy("property_id", "sale_year")
         .agg(
             F.max_by("sale_price", order).alias("price"),
             F.max("sale_date").alias("sale_date"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,6 +16,8 @@ from hearthgrid.operators.dwellings import own_positions, resolve_locations
 from hearthgrid.session import work_path
 from hearthgrid.sources.tables import read_table, write_table
 
+DEEDS_PER_TASK = 250_000
+
 
 class KeyViolation(ValueError):
     """A stored table holds a repeated or NULL key."""
@@ -24,12 +27,23 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, name, data_dir)
 
 
+def deed_parts(deeds: DataFrame) -> int | None:
+    """How many tasks to deal a large deed table to, so that none holds more as the table grows; None for a small one."""
+    rows = deeds.count()  # from the files' footers
+    if rows <= 4 * DEEDS_PER_TASK:
+        return None
+    return max(int(deeds.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / DEEDS_PER_TASK))
+
+
 def current_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deed_ops.current_deeds(raw(spark, data_dir, "deeds"))
+    deeds = raw(spark, data_dir, "deeds")
+    return deed_ops.current_deeds(deeds, deed_parts(deeds))
 
 
 def yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prices.yearly_prices(current_deeds(spark, data_dir), raw(spark, data_dir, "dwellings"))
+    deeds = raw(spark, data_dir, "deeds")
+    parts = deed_parts(deeds)
+    return prices.yearly_prices(deed_ops.current_deeds(deeds, parts), raw(spark, data_dir, "dwellings"), parts)
 
 
 def labels(spark: SparkSession, data_dir: str, snapshot_years=None, tolerance_years: int = 0) -> DataFrame:

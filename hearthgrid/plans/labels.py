@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthgrid.operators import deeds as deed_ops
 from hearthgrid.operators import prices, stats
 from hearthgrid.operators.deeds import dwelling_ids
-from hearthgrid.plans.common import check_unique, labels, raw, store, yearly
+from hearthgrid.plans.common import check_unique, deed_parts, labels, raw, store, yearly
 from hearthgrid.schemas import PRICE_LABELS
 from hearthgrid.session import work_path
 from hearthgrid.sources.buckets import BucketedTable
@@ -25,7 +25,10 @@ def price_as_of(
     spark: SparkSession, data_dir: str, tolerance_years: int = 2, first_year: int = 2000, last_year: int = 2025
 ) -> DataFrame:
     """Price as of each year end, carrying the last sale forward ``tolerance_years``."""
-    return prices.price_as_of(yearly(spark, data_dir), tolerance_years, first_year, last_year).select(
+    known, parts = yearly(spark, data_dir), deed_parts(raw(spark, data_dir, "deeds"))
+    if parts:
+        known = known.repartition(parts, "property_id")
+    return prices.price_as_of(known, tolerance_years, first_year, last_year).select(
         "property_id", "year", "price", "source_year"
     )
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from hearthgrid.operators.spatial import CellTree
-from hearthgrid.plans import features, labels, maps
+from hearthgrid.plans import common, features, labels, maps
 
 
 def _plan(df) -> str:
@@ -83,3 +85,14 @@ def test_points_that_share_a_spot_make_no_cells_of_their_own(spark):
     points = spots.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
     once, often = (CellTree().levels(df, [], per_cell=32)[1] for df in (spots, points))
     assert once <= often < CellTree.MOST_LEVELS
+
+
+def test_large_deed_tables_are_dealt_to_more_tasks(spark, sf001, monkeypatch):
+    """What a task holds of deeds doesn't grow with their number, and prices stay the same."""
+    prices = sorted(labels.price_as_of(spark, sf001).collect())
+    monkeypatch.setattr(common, "DEEDS_PER_TASK", 1000)
+    parts = common.deed_parts(common.raw(spark, sf001, "deeds"))
+    dealt = labels.price_as_of(spark, sf001)
+    shuffles = set(re.findall(r"hashpartitioning\((\w+)#.*?, (\d+)\)", _plan(dealt)))
+    assert parts > 8 and {("transaction_id", str(parts)), ("property_id", str(parts))} <= shuffles
+    assert sorted(dealt.collect()) == prices
