@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from hearthgrid.operators.spatial import CellTree
-from hearthgrid.plans import common, features, labels, maps
+from hearthgrid.plans import common, features, labels, maps, model
 
 
 def _plan(df) -> str:
@@ -96,3 +96,9 @@ def test_large_deed_tables_are_dealt_to_more_tasks(spark, sf001, monkeypatch):
     shuffles = set(re.findall(r"hashpartitioning\((\w+)#.*?, (\d+)\)", _plan(dealt)))
     assert parts > 8 and {("transaction_id", str(parts)), ("property_id", str(parts))} <= shuffles
     assert sorted(dealt.collect()) == prices
+
+
+def test_labels_are_brought_to_the_features(spark, sf001):
+    """Feature rows, which have many columns, are not shuffled again for their labels."""
+    above, found, _ = _plan(model.training_set(spark, sf001)).partition("posexplode")
+    assert found and "_labels" in above and "Exchange" not in above
